@@ -208,15 +208,15 @@ def segment_fanout(version: DataFrame, bridge: DataFrame) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the session's checkpoint folder when one is set.
+    """Materialize ``df`` in the session's checkpoint folder.
 
-    A reliable checkpoint survives the loss of executors; without a
-    checkpoint folder the frame is returned as it is and recomputed where
-    it is reused.
+    A reliable checkpoint survives the loss of executors and fixes the rows
+    that the ranking reads more than once.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    from wavemark.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def version_rows(src: Frames, since: datetime, until: datetime | None = None,

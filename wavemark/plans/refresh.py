@@ -110,7 +110,7 @@ def refresh_table(warehouse: Warehouse, sources: Mapping[str, DataFrame], table:
     n = warehouse.write(batch, staged_path)
     if n == 0:
         return LoadResult(table, "empty", 0, since)
-    staged = warehouse.read_path(table, staged_path)
+    staged = warehouse.spark.read.schema(batch.schema).parquet(staged_path)
     hook(table, "before_write")
     if key:
         rows = spec.collapse(staged) if spec.collapse else staged

@@ -8,6 +8,7 @@ read from the session, never invented here.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,15 +34,20 @@ def apply_recommended(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when the session has none, since a machine-local folder would not
-    be visible to executors on a cluster.
+    A session in local mode (one machine) without one gets a new folder of
+    its own; on a cluster the setting is required, since a machine-local
+    folder would not be visible to the executors.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-                           "to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+                               "to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wavemark-"))
+        folder = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
