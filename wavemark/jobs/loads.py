@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavemark import settings
 from wavemark.operators.watermark import watermarks
-from wavemark.plans.backfill import monthly_backfill
+from wavemark.plans.backfill import monthly_version_backfill
 from wavemark.plans.refresh import refresh_table, refresh_tables, run_refresh, watermark_moves
 from wavemark.session import scratch_folder
 from wavemark.sources.files import Sources
@@ -106,7 +106,7 @@ def watermark_advance(spark: SparkSession, source_dir: str,
 def version_monthly_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The version table after monthly bounded loads from 2022-01 to 2026-12."""
     wh = fresh_warehouse(spark, "version-backfill")
-    monthly_backfill(wh, Sources(spark, source_dir), "version", (2022, 1), (2026, 12))
+    monthly_version_backfill(wh, Sources(spark, source_dir), (2022, 1), (2026, 12))
     return wh.read("version")
 
 

@@ -16,32 +16,34 @@ to compute.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_GN, _GV = "_rk_gn", "_rk_gv"
 
-
-def _sub_keys(name: str) -> list[str]:
-    return [_GN, _GV, f"_rk_{name}_on", f"_rk_{name}_ov", f"_rk_{name}_b"]
-
-
-def ranks_in_group(df: DataFrame, group: str, orders: Mapping[str, str], tiebreak: str,
-                   block_bits: int = 16) -> DataFrame:
+def ranks_in_group(df: DataFrame, group: str | Sequence[str], orders: Mapping[str, str],
+                   tiebreak: str, block_bits: int = 16) -> DataFrame:
     """Add one column per ``orders`` item ``name -> order``: the 1-based row
-    number within ``group`` (NULL is one group), ordered by ``order``
-    ascending with NULL last, then ``tiebreak`` ascending.
+    number within ``group`` (one or more integer columns; NULL is a value of
+    its own), ordered by ``order`` ascending with NULL last, then
+    ``tiebreak`` ascending.
 
     ``tiebreak`` must be non-NULL; rows sharing a tiebreak value within a
     group must be otherwise identical for the numbers to be fully determined.
     The numbers equal those of the plain window function.
     """
+    groups = [group] if isinstance(group, str) else list(group)
+    gkeys = [k for i in range(len(groups)) for k in (f"_rk_g{i}n", f"_rk_g{i}v")]
+
+    def _sub_keys(name: str) -> list[str]:
+        return [*gkeys, f"_rk_{name}_on", f"_rk_{name}_ov", f"_rk_{name}_b"]
+
     keyed = df.select(
         "*",
-        F.col(group).isNull().alias(_GN),
-        F.coalesce(F.col(group).cast("long"), F.lit(0)).alias(_GV),
+        *[c for i, g in enumerate(groups) for c in (
+            F.col(g).isNull().alias(f"_rk_g{i}n"),
+            F.coalesce(F.col(g).cast("long"), F.lit(0)).alias(f"_rk_g{i}v"))],
         *[c for name, order in orders.items() for c in (
             F.col(order).isNull().alias(f"_rk_{name}_on"),
             F.coalesce(F.col(order).cast("long"), F.lit(0)).alias(f"_rk_{name}_ov"),
@@ -50,7 +52,7 @@ def ranks_in_group(df: DataFrame, group: str, orders: Mapping[str, str], tiebrea
     for name in orders:
         sub = _sub_keys(name)
         counts = keyed.groupBy(*sub).agg(F.count(F.lit(1)).alias("_rk_n"))
-        before = Window.partitionBy(_GN, _GV).orderBy(*sub[2:]).rowsBetween(
+        before = Window.partitionBy(*gkeys).orderBy(*sub[len(gkeys):]).rowsBetween(
             Window.unboundedPreceding, -1)
         offsets = counts.select(
             *sub, F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias(f"_rk_{name}_before"))
@@ -66,15 +68,16 @@ def ranks_in_group(df: DataFrame, group: str, orders: Mapping[str, str], tiebrea
           for name in orders])
 
 
-def rank_in_group(df: DataFrame, group: str, order: str, tiebreak: str, name: str,
+def rank_in_group(df: DataFrame, group: str | Sequence[str], order: str, tiebreak: str, name: str,
                   block_bits: int = 16) -> DataFrame:
     """:func:`ranks_in_group` for a single ordering."""
     return ranks_in_group(df, group, {name: order}, tiebreak, block_bits)
 
 
-def plain_rank_in_group(df: DataFrame, group: str, order: str, tiebreak: str,
+def plain_rank_in_group(df: DataFrame, group: str | Sequence[str], order: str, tiebreak: str,
                         name: str) -> DataFrame:
     """The same numbers with one window per group: right for any input, but a
     large group is ranked by a single task."""
-    w = Window.partitionBy(group).orderBy(F.col(order).asc_nulls_last(), F.col(tiebreak).asc())
+    groups = [group] if isinstance(group, str) else list(group)
+    w = Window.partitionBy(*groups).orderBy(F.col(order).asc_nulls_last(), F.col(tiebreak).asc())
     return df.withColumn(name, F.row_number().over(w).cast("long"))

@@ -1,19 +1,35 @@
-"""Month-by-month backfill of a warehouse table with bounded loads.
+"""Month-by-month backfill of the version table in one distributed pass.
 
-Each run's clock and upper bound is the first instant of the month after its
-month; its watermark is read back from the update log like any load, so an
-interrupted backfill resumes where the log says it stopped.
+A backfill replays what monthly bounded loads would do: the run of month k
+has clock and upper bound U_k, the first instant of the next month, and
+reads the changes after the previous run's logged start. Every version
+therefore belongs to exactly one run, the first U_k at or after its change
+stamp, and positions are ranked within that run's batch only.
+
+Instead of sixty sequential jobs, each version's run is computed as a column
+and all runs are ranked, collapsed and merged in one pass: positions rank
+within (run, segment), and one update_log row per non-empty run is written
+in the same commit as the table, with the counts and ids of that run. The
+starting watermark is read back from the update log, so a backfill resumes
+after the last logged run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wavemark.plans.refresh import LoadResult, refresh_table
-from wavemark.sources.warehouse import Warehouse
+from wavemark import settings
+from wavemark.functions.columns import timestamp_literal
+from wavemark.operators.audit import id_rows
+from wavemark.operators.merge import upsert
+from wavemark.operators.watermark import watermark_for
+from wavemark.plans import entities as E
+from wavemark.plans.refresh import LoadResult, utc_now
+from wavemark.sources.warehouse import SNAPSHOT, Entry, Warehouse
 
 
 def month_starts(first: tuple[int, int], last: tuple[int, int]) -> list[datetime]:
@@ -25,13 +41,69 @@ def month_starts(first: tuple[int, int], last: tuple[int, int]) -> list[datetime
     return out
 
 
-def monthly_backfill(warehouse: Warehouse, sources: Mapping[str, DataFrame], table: str,
-                     first: tuple[int, int], last: tuple[int, int]) -> list[LoadResult]:
-    """Load ``table`` one month at a time, ``first`` to ``last`` (year, month)."""
+def _month_index(ts: datetime) -> int:
+    return ts.year * 12 + ts.month - 1
+
+
+def _run_of(stamp: Column, first_bound: datetime) -> Column:
+    """Month index of the first month start at or after ``stamp``, at least
+    the first run's."""
+    before = stamp - F.expr("INTERVAL 1 MICROSECOND")
+    idx = F.year(before) * 12 + F.month(before)
+    return F.greatest(idx, F.lit(_month_index(first_bound))).cast("long")
+
+
+def _bound(run: Column) -> Column:
+    return F.make_timestamp_ntz(
+        F.floor(run / 12).cast("int"), (run % 12 + 1).cast("int"), F.lit(1),
+        F.lit(0), F.lit(0), F.lit(0))
+
+
+def monthly_version_backfill(warehouse: Warehouse, sources: Mapping[str, DataFrame],
+                             first: tuple[int, int], last: tuple[int, int],
+                             clock: Callable[[], datetime] = utc_now,
+                             inline_ids: int = settings.INLINE_IDS_LIMIT) -> list[LoadResult]:
+    """Backfill the version table for months ``first`` to ``last`` (year, month)."""
+    table = "version"
+    since = watermark_for(warehouse.update_log(), table)
+    bounds = [b for b in month_starts(first, last) if b > since]
+    if not bounds:
+        return []
+    run = _run_of(F.coalesce("update_dt", "created_dt"), bounds[0])
+    pre = warehouse.staging_path(table, since) + "-backfill-pre"
+    rows = E.version_rows(sources, since, bounds[-1], batch=run,
+                          materialize=lambda df: warehouse.materialize(df, pre))
+    staged = warehouse.materialize(rows, warehouse.staging_path(table, since) + "-backfill")
+    counts = {r["batch"]: r["n"] for r in
+              staged.groupBy("batch").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not counts:
+        return []
+    batch = staged.select(*E.VERSION_COLUMNS)
+    new = upsert(warehouse.read(table), E.version_collapse(batch), "id_version")
+    path = warehouse.new_snapshot_path(table)
+    total = warehouse.write(new, path)
+    large = [k for k, n in counts.items() if n > inline_ids]
+    if large:
+        big = staged.filter(F.col("batch").isin(large))
+        warehouse.write_ids(id_rows(big, table, "id_version", since).withColumn(
+            "ingest_start_ts", _bound(F.col("batch"))))
+    end = clock()
+    ids = F.sort_array(F.collect_list("id_version"))
+    small = staged.filter(~F.col("batch").isin(large)) if large else staged
+    listed = small.groupBy("batch").agg(
+        F.array_join(F.transform(ids, lambda x: x.cast("string")), settings.IDS_SEPARATOR)
+        .alias("ids"))
+    per_run = (staged.groupBy("batch").agg(F.count(F.lit(1)).alias("count"))
+               .join(listed, "batch", "left"))
+    log_rows = per_run.select(
+        F.lit(table).alias("table"),
+        _bound(F.col("batch")).alias("ingest_start_ts"),
+        F.greatest(timestamp_literal(end), _bound(F.col("batch"))).alias("ingest_end_ts"),
+        F.lit(settings.LOG_TYPE).alias("type"),
+        F.col("count").cast("long").alias("count"),
+        "ids")
+    warehouse.commit([Entry(table, SNAPSHOT, path, total)], log_rows)
     results = []
-    for bound in month_starts(first, last):
-        result = refresh_table(warehouse, sources, table, start=bound, until=bound)
-        if result.status == "failed":
-            break
-        results.append(result)
+    for k in sorted(counts):
+        results.append(LoadResult(table, "ok", int(counts[k]), since))
     return results

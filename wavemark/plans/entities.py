@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavemark import settings
@@ -222,16 +222,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def version_rows(src: Frames, since: datetime, until: datetime | None = None,
                  excluded: Sequence[int] = settings.EXCLUDED_TACTICS,
                  materialize: Callable[[DataFrame], DataFrame] = checkpointed,
-                 block_bits: int = 16) -> DataFrame:
+                 block_bits: int = 16, batch: Column | None = None) -> DataFrame:
     """Version extract rows with the segment id kept (``audiencesegment_id``).
 
     Positions rank only this batch, per segment (segmentless rows form one
     group), by layout row and by layout column, NULL last, ties by version
-    id. The enriched rows are materialized once before ranking, since the
+    id. ``batch``, an integer expression over the source columns, splits the
+    rows into several batches ranked separately, kept as column ``batch``.
+    The enriched rows are materialized once before ranking, since the
     ranking reads them three times.
     """
     v = src["src_version"].filter(changed_since("update_dt", "created_dt", since, until))
     v = keep_tactics(v, excluded)
+    if batch is not None:
+        v = v.withColumn("_batch", batch)
+        batch = F.col("_batch")
     v = content_lookup(v, src["src_module"], src["src_content_group"])
     v = placement_lookup(v, src["src_position"], src["src_placement_type"])
     v = segment_fanout(v, src["src_segment_version"])
@@ -248,10 +253,11 @@ def version_rows(src: Frames, since: datetime, until: datetime | None = None,
         F.col("actual_end_dt").alias("actual_end_dte"),
         "placement_type_row", "placement_type_column", "placement_type",
         F.coalesce("update_dt", "created_dt").alias("modified_ts"),
-        "audiencesegment_id")
+        "audiencesegment_id",
+        *([] if batch is None else [batch.alias("batch")]))
     v = materialize(v)
     return ranks_in_group(
-        v, "audiencesegment_id",
+        v, ["audiencesegment_id"] if batch is None else ["batch", "audiencesegment_id"],
         {"position_row": "placement_type_row", "position_column": "placement_type_column"},
         "id_version", block_bits)
 

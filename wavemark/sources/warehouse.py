@@ -10,9 +10,10 @@ only through a row of the commit table ``_commits``:
   adding a second copy;
 * a table's state is its latest snapshot plus the batches committed after it.
 
-A load's commit row also carries its audit fields (table, run start and end,
-type, count, ids); :meth:`Warehouse.update_log` is the view of those rows, so
-the data becoming visible and the watermark advancing are one write. A
+A load's commit also carries its audit row (table, run start and end, type,
+count, ids) in the same file; :meth:`Warehouse.update_log` is the view of
+those rows, so the data becoming visible and the watermark advancing are one
+write. A
 cleanse commits its six snapshots in one row group with no audit fields, so
 it stays out of the update log. One writer at a time is assumed.
 
@@ -107,33 +108,31 @@ class Warehouse:
         row = self._read_commits().agg(F.max("seq").alias("m")).first()
         return 0 if row is None or row["m"] is None else int(row["m"]) + 1
 
-    def commit(self, entries: list[Entry], log_row: DataFrame | None = None) -> int:
-        """Make ``entries`` visible in one write; ``log_row`` (one update_log
-        row) is attached to the first entry. Returns the commit sequence."""
+    def commit(self, entries: list[Entry], log_rows: DataFrame | None = None) -> int:
+        """Make ``entries`` and ``log_rows`` (update_log rows) visible in one
+        write of one file. Returns the commit sequence number."""
         seq = self._next_seq()
-        base = self.spark.createDataFrame(
-            [(seq, e.table, e.kind, e.path, e.rows, i) for i, e in enumerate(entries)],
-            "seq long, table_name string, kind string, path string, rows long, _i int")
-        if log_row is None:
-            log = self.spark.createDataFrame([], UPDATE_LOG_SCHEMA)
-        else:
-            log = log_row
-        log = log.select(*[F.col(c).alias(f"log_{c}") for c in UPDATE_LOG_SCHEMA.fieldNames()],
-                         F.lit(0).alias("_j"))
-        rows = base.join(log, base["_i"] == log["_j"], "left").select(*COMMIT_SCHEMA.fieldNames())
+        rows = self.spark.createDataFrame(
+            [(seq, e.table, e.kind, e.path, e.rows) + (None,) * len(UPDATE_LOG_SCHEMA.fields)
+             for e in entries], COMMIT_SCHEMA)
+        if log_rows is not None:
+            rows = rows.unionByName(self._log_only(log_rows, seq))
         rows.coalesce(1).write.mode("append").parquet(self.path("_commits"))
         return seq
 
-    def append_log(self, log_rows: DataFrame) -> None:
-        """Record update_log rows with no data change, e.g. to import the log
-        of an earlier system so that its watermarks carry over."""
-        seq = self._next_seq()
-        rows = log_rows.select(
+    @staticmethod
+    def _log_only(log_rows: DataFrame, seq: int) -> DataFrame:
+        return log_rows.select(
             F.lit(seq).cast("long").alias("seq"), F.col("table").alias("table_name"),
             F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("path"),
             F.lit(None).cast("long").alias("rows"),
-            *[F.col(c).alias(f"log_{c}") for c in UPDATE_LOG_SCHEMA.fieldNames()])
-        rows.coalesce(1).write.mode("append").parquet(self.path("_commits"))
+            *[F.col(c).cast(t.dataType).alias(f"log_{c}")
+              for c, t in zip(UPDATE_LOG_SCHEMA.fieldNames(), UPDATE_LOG_SCHEMA.fields)])
+
+    def append_log(self, log_rows: DataFrame) -> None:
+        """Record update_log rows with no data change, e.g. to import the log
+        of an earlier system so that its watermarks carry over."""
+        self.commit([], log_rows)
 
     # ---------------------------------------------------------------- reads
 
