@@ -26,7 +26,6 @@ from wavemark import settings
 from wavemark.functions.columns import timestamp_literal
 from wavemark.operators.audit import id_rows
 from wavemark.operators.merge import upsert
-from wavemark.operators.watermark import watermark_for
 from wavemark.plans import entities as E
 from wavemark.plans.refresh import LoadResult, utc_now
 from wavemark.sources.warehouse import SNAPSHOT, Entry, Warehouse
@@ -65,7 +64,7 @@ def monthly_version_backfill(warehouse: Warehouse, sources: Mapping[str, DataFra
                              inline_ids: int = settings.INLINE_IDS_LIMIT) -> list[LoadResult]:
     """Backfill the version table for months ``first`` to ``last`` (year, month)."""
     table = "version"
-    since = watermark_for(warehouse.update_log(), table)
+    since = warehouse.watermark(table, settings.FLOOR)
     bounds = [b for b in month_starts(first, last) if b > since]
     if not bounds:
         return []

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -75,13 +76,25 @@ def materialize_sets(warehouse: Warehouse, tables: Mapping[str, DataFrame],
     Writing them first fixes every set before any delete and lets the three
     tables tested on versions share one computed version set.
     """
-    frames = {}
-    guards = {}
-    for name, df in valid_set_frames(tables, allowlist).items():
+    lazy = valid_set_frames(tables, allowlist)
+
+    def write(name: str) -> DataFrame:
         path = f"{folder}/valid_{name}"
-        df.write.mode("overwrite").parquet(path)
-        frames[name] = warehouse.spark.read.parquet(path)
-        guards[name] = I.guard_of(name, frames[name], SET_COLUMNS[name])
+        lazy[name].write.mode("overwrite").parquet(path)
+        return warehouse.spark.read.parquet(path)
+
+    # The campaign set is written first; the three others read from it and
+    # from each other only through the written tactic set.
+    frames = {"campaign": write("campaign")}
+    lazy = valid_set_frames(tables, frames["campaign"])
+    frames["tactic"] = write("tactic")
+    lazy["version"] = I.valid_versions(tables["version"], frames["tactic"])
+    lazy["offer"] = I.valid_offers(tables["version"], frames["tactic"])
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        frames["version"], frames["offer"] = pool.map(write, ["version", "offer"])
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        measured = list(pool.map(lambda n: I.guard_of(n, frames[n], SET_COLUMNS[n]), SET_COLUMNS))
+    guards = {g.name: g for g in measured}
     return ValidSets(frames, guards)
 
 
@@ -121,17 +134,24 @@ def cleanse(warehouse: Warehouse, allowlist: DataFrame,
     tables = {t: warehouse.read(t) for t in settings.TABLES}
     before = {t: warehouse.rows(t) for t in settings.TABLES}
     sets = materialize_sets(warehouse, tables, allowlist, folder)
-    entries = []
-    after = dict(before)
-    for table, df in survivor_frames(tables, sets).items():
-        _, set_name = TESTED[table]
-        if sets.guards[set_name].keeps_all:
-            continue
+    targets = [(t, df) for t, df in survivor_frames(tables, sets).items()
+               if not sets.guards[TESTED[t][1]].keeps_all]
+
+    def write(item: tuple[str, DataFrame]) -> Entry:
+        table, df = item
         path = warehouse.new_snapshot_path(table)
-        after[table] = warehouse.write(df, path)
-        entries.append(Entry(table, SNAPSHOT, path, after[table]))
+        entry = Entry(table, SNAPSHOT, path, warehouse.write(df, path))
         if hook is not None:
             hook("cleanse", f"wrote:{table}")
+        return entry
+
+    # The survivor writes are independent jobs; they run concurrently and are
+    # committed together once every one has finished.
+    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+        entries = list(pool.map(write, targets))
+    after = dict(before)
+    for e in entries:
+        after[e.table] = int(e.rows or 0)
     if entries:
         warehouse.commit(entries)
     return warehouse.spark.createDataFrame(

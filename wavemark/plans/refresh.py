@@ -10,6 +10,7 @@ allowlist cleanse runs only when every load succeeded.
 from __future__ import annotations
 
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from wavemark import settings
 from wavemark.operators.audit import audit_row, id_rows
 from wavemark.operators.merge import upsert
-from wavemark.operators.watermark import watermark_for
 from wavemark.plans import entities as E
 from wavemark.sources.schemas import ID_COLUMNS, KEYS
 from wavemark.sources.warehouse import BATCH, SNAPSHOT, Entry, Warehouse
@@ -97,7 +97,7 @@ def refresh_table(warehouse: Warehouse, sources: Mapping[str, DataFrame], table:
     """
     spec = LOADS[table]
     start = clock() if start is None else start
-    since = watermark_for(warehouse.update_log(), table)
+    since = warehouse.watermark(table, settings.FLOOR)
     hook(table, "start")
     if spec.materializes:
         pre = warehouse.staging_path(table, since) + "-pre"
@@ -134,17 +134,27 @@ def refresh_table(warehouse: Warehouse, sources: Mapping[str, DataFrame], table:
 def refresh_tables(warehouse: Warehouse, sources: Mapping[str, DataFrame],
                    tables: Iterable[str] = settings.TABLES, start: datetime | None = None,
                    until: datetime | None = None, clock: Callable[[], datetime] = utc_now,
-                   hook: Hook = _no_hook) -> list[LoadResult]:
-    """Load several tables in order; a failure is recorded and the rest still run."""
+                   hook: Hook = _no_hook, parallel: bool = True) -> list[LoadResult]:
+    """Load several tables; a failure is recorded and the rest still run.
+
+    The loads are independent (each reads its own sources and writes its own
+    table), so by default they are submitted from threads and run as
+    concurrent Spark jobs; results are returned in the order of ``tables``.
+    """
     start = clock() if start is None else start
-    results = []
-    for table in tables:
+    names = list(tables)
+
+    def one(table: str) -> LoadResult:
         try:
-            results.append(refresh_table(warehouse, sources, table, start, until, clock, hook))
+            return refresh_table(warehouse, sources, table, start, until, clock, hook)
         except Exception as exc:  # reported per table, raised at the end of the run
             detail = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-            results.append(LoadResult(table, "failed", 0, None, detail))
-    return results
+            return LoadResult(table, "failed", 0, None, detail)
+
+    if not parallel or len(names) < 2:
+        return [one(t) for t in names]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return list(pool.map(one, names))
 
 
 REPORT_SCHEMA = "table string, status string, batch_rows long, rows_after long, error string"

@@ -17,12 +17,14 @@ write. A
 cleanse commits its six snapshots in one row group with no audit fields, so
 it stays out of the update log. One writer at a time is assumed.
 
-The commit table is tiny (one row per load); only its path columns are read
-to resolve table state.
+The commit table is tiny (one row per load), one folder per commit so that a
+commit is a single job writing a single file; its metadata columns are read
+once per process and kept up to date by the writer.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -72,6 +74,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(WAREHOUSE_SCHEMAS if schemas is None else schemas)
+        self._lock = threading.Lock()
+        self._meta: list[tuple] | None = None
 
     # ---------------------------------------------------------------- paths
 
@@ -94,30 +98,45 @@ class Warehouse:
 
     def _read_commits(self) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits"))
+            return (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                    .parquet(self.path("_commits")))
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    _META = ("seq", "table_name", "kind", "path", "rows", "log_table", "log_ingest_start_ts")
+
+    def _metadata(self) -> list[tuple]:
+        """Commit metadata without the audit texts: one small row per commit
+        entry, read once and then kept up to date by this writer."""
+        with self._lock:
+            if self._meta is None:
+                self._meta = [tuple(r) for r in self._read_commits().select(*self._META).collect()]
+            return list(self._meta)
+
     def _entries(self, table: str) -> list[tuple[int, str, str, int]]:
-        rows = (self._read_commits()
-                .filter((F.col("table_name") == table) & F.col("path").isNotNull())
-                .select("seq", "kind", "path", "rows").collect())
-        return sorted((r["seq"], r["kind"], r["path"], r["rows"]) for r in rows)
+        return sorted((m[0], m[2], m[3], m[4]) for m in self._metadata()
+                      if m[1] == table and m[3] is not None)
 
-    def _next_seq(self) -> int:
-        row = self._read_commits().agg(F.max("seq").alias("m")).first()
-        return 0 if row is None or row["m"] is None else int(row["m"]) + 1
+    def watermark(self, table: str, floor: datetime) -> datetime:
+        """The latest logged run start of ``table``, else ``floor``."""
+        stamps = [m[6] for m in self._metadata() if m[5] == table and m[6] is not None]
+        return max(stamps) if stamps else floor
 
     def commit(self, entries: list[Entry], log_rows: DataFrame | None = None) -> int:
         """Make ``entries`` and ``log_rows`` (update_log rows) visible in one
         write of one file. Returns the commit sequence number."""
-        seq = self._next_seq()
-        rows = self.spark.createDataFrame(
-            [(seq, e.table, e.kind, e.path, e.rows) + (None,) * len(UPDATE_LOG_SCHEMA.fields)
-             for e in entries], COMMIT_SCHEMA)
-        if log_rows is not None:
-            rows = rows.unionByName(self._log_only(log_rows, seq))
-        rows.coalesce(1).write.mode("append").parquet(self.path("_commits"))
+        self._metadata()
+        with self._lock:
+            seq = 1 + max((m[0] for m in self._meta), default=-1)
+            rows = self.spark.createDataFrame(
+                [(seq, e.table, e.kind, e.path, e.rows) + (None,) * len(UPDATE_LOG_SCHEMA.fields)
+                 for e in entries], COMMIT_SCHEMA)
+            if log_rows is not None:
+                rows = rows.unionByName(self._log_only(log_rows, seq))
+            written = self.path("_commits", f"seq-{seq:012d}")
+            rows.coalesce(1).write.mode("overwrite").parquet(written)
+            fresh = self.spark.read.schema(COMMIT_SCHEMA).parquet(written)
+            self._meta.extend(tuple(r) for r in fresh.select(*self._META).collect())
         return seq
 
     @staticmethod
