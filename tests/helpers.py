@@ -53,9 +53,9 @@ def assert_same(df, folder: str, sql: str) -> None:
     assert got == want
 
 
-def plan_text(df) -> str:
-    """The formatted physical plan of ``df`` as text."""
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan of ``df`` as text."""
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()

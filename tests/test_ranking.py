@@ -41,3 +41,14 @@ def test_one_hot_group_is_split_into_blocks(spark):
     got = ranks_in_group(df, "g", {"r": "a"}, "id", block_bits=4)
     want = plain_rank_in_group(df, "g", "a", "id", "r")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_version_positions_agree_between_plain_and_block_plans(spark, data_dir):
+    from wavemark.plans import entities as E
+    from wavemark.settings import FLOOR
+    from wavemark.sources.files import Sources
+
+    src = Sources(spark, f"{data_dir}/sf0.001")
+    blocks = E.version_rows(src, FLOOR, max_group_rows=0, block_bits=3)
+    plain = E.version_rows(src, FLOOR)
+    assert blocks.exceptAll(plain).count() == 0 and plain.exceptAll(blocks).count() == 0

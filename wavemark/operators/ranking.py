@@ -22,6 +22,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def largest_group(df: DataFrame, groups: Sequence[str]) -> int:
+    """Row count of the largest group, from a grouped count with map-side
+    partial aggregation; only one number reaches the driver."""
+    row = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()
+    return int(row["m"] or 0) if row is not None else 0
+
+
+def ranks(df: DataFrame, group: str | Sequence[str], orders: Mapping[str, str], tiebreak: str,
+          max_group_rows: int, block_bits: int = 16) -> DataFrame:
+    """Row numbers per group, choosing the plan from the measured group sizes.
+
+    When no group holds more than ``max_group_rows`` rows, one window per
+    ordering ranks each group in one task; otherwise groups are ranked in
+    blocks (:func:`ranks_in_group`), so no task ranks more than
+    ``max(max_group_rows, 2**block_bits)`` rows either way. ``df`` is read
+    once more to measure, so pass a materialized frame.
+    """
+    groups = [group] if isinstance(group, str) else list(group)
+    if largest_group(df, groups) <= max_group_rows:
+        out = df
+        for name, order in orders.items():
+            out = plain_rank_in_group(out, groups, order, tiebreak, name)
+        return out
+    return ranks_in_group(df, groups, orders, tiebreak, block_bits)
+
+
 def ranks_in_group(df: DataFrame, group: str | Sequence[str], orders: Mapping[str, str],
                    tiebreak: str, block_bits: int = 16) -> DataFrame:
     """Add one column per ``orders`` item ``name -> order``: the 1-based row

@@ -24,7 +24,7 @@ from wavemark.functions.columns import (
     url_domain,
 )
 from wavemark.operators.merge import collapse
-from wavemark.operators.ranking import ranks_in_group
+from wavemark.operators.ranking import ranks
 
 Frames = Mapping[str, DataFrame]
 
@@ -121,13 +121,13 @@ def link_extract(src: Frames, since: datetime, until: datetime | None = None) ->
     """New current links as warehouse link rows, one per matching version.
 
     Versions are matched whole, changed or not and with no exclusion list.
-    The distinct groups on the join keys as well, which cannot change the
-    result (a version has one tactic and module) but lets the aggregate reuse
-    the join's partitioning instead of shuffling the output again.
+    A (tactic, module) pair shared by many links and versions is a skewed
+    join key; adaptive execution splits its partition, and the distinct
+    that follows hashes whole output rows, so the pair's fan-out spreads
+    over all tasks.
     """
     pairs = link_version_pairs(current_links(src, since, until), src["src_version"])
-    out = pairs.select(
-        F.col("tactic_id"), F.col("module_id"),
+    return pairs.select(
         F.col("id").alias("id_link"),
         F.col("_vid").alias("id_version"),
         url_domain("original_url").alias("domain"),
@@ -136,7 +136,6 @@ def link_extract(src: Frames, since: datetime, until: datetime | None = None) ->
         F.col("linked_text").alias("cta_text"),
         F.col("bit_type_name").alias("link_type"),
         F.col("created_ts").alias("modified_ts")).distinct()
-    return out.drop("tactic_id", "module_id")
 
 
 def treatment_extract(src: Frames, since: datetime, until: datetime | None = None) -> DataFrame:
@@ -222,12 +221,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def version_rows(src: Frames, since: datetime, until: datetime | None = None,
                  excluded: Sequence[int] = settings.EXCLUDED_TACTICS,
                  materialize: Callable[[DataFrame], DataFrame] = checkpointed,
-                 block_bits: int = 16, batch: Column | None = None) -> DataFrame:
+                 block_bits: int = 16, batch: Column | None = None,
+                 max_group_rows: int = settings.WINDOW_GROUP_ROWS) -> DataFrame:
     """Version extract rows with the segment id kept (``audiencesegment_id``).
 
     Positions rank only this batch, per segment (segmentless rows form one
     group), by layout row and by layout column, NULL last, ties by version
-    id. ``batch``, an integer expression over the source columns, splits the
+    id; groups larger than ``max_group_rows`` are ranked in blocks. ``batch``, an integer expression over the source columns, splits the
     rows into several batches ranked separately, kept as column ``batch``.
     The enriched rows are materialized once before ranking, since the
     ranking reads them three times.
@@ -256,10 +256,10 @@ def version_rows(src: Frames, since: datetime, until: datetime | None = None,
         "audiencesegment_id",
         *([] if batch is None else [batch.alias("batch")]))
     v = materialize(v)
-    return ranks_in_group(
+    return ranks(
         v, ["audiencesegment_id"] if batch is None else ["batch", "audiencesegment_id"],
         {"position_row": "placement_type_row", "position_column": "placement_type_column"},
-        "id_version", block_bits)
+        "id_version", max_group_rows, block_bits)
 
 
 VERSION_COLUMNS = (
