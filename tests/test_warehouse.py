@@ -139,3 +139,20 @@ def test_stopped_cleanse_changes_nothing_and_reruns(spark, scratch):
     assert wh.read("campaign").count() == 4 and wh.read("tactic").count() == 4
     report = {r.table: (r.rows_before, r.rows_after) for r in cleanse(wh, allow).collect()}
     assert report["campaign"] == (4, 1) and report["version"] == (3, 2) and report["link"] == (3, 2)
+
+
+def test_load_history_reads_previous_start_as_watermark(spark, scratch):
+    from wavemark.operators.audit import load_history
+    from wavemark.settings import FLOOR
+
+    wh = Warehouse(spark, scratch)
+    rows = [{"id": 1, "name": "a", "created_dt": T0}]
+    refresh_table(wh, {"src_campaign": table(spark, "src_campaign", rows)}, "campaign",
+                  start=datetime(2024, 2, 1))
+    rows.append({"id": 2, "name": "b", "created_dt": datetime(2024, 2, 3)})
+    refresh_table(wh, {"src_campaign": table(spark, "src_campaign", rows)}, "campaign",
+                  start=datetime(2024, 3, 1))
+    got = sorted((r.ingest_start_ts, r.watermark, r.rows_loaded) for r in
+                 load_history(wh.update_log(), FLOOR).collect())
+    assert got == [(datetime(2024, 2, 1), FLOOR, 1), (datetime(2024, 3, 1), datetime(2024, 2, 1), 1)]
+    assert all(r.seconds >= 0 for r in load_history(wh.update_log(), FLOOR).collect())

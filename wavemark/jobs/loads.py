@@ -110,3 +110,18 @@ def version_monthly_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("version")
 
 
+
+
+def load_history(spark: SparkSession, source_dir: str,
+                 first_run: datetime = datetime(2024, 7, 1),
+                 second_run: datetime = datetime(2027, 1, 1)) -> DataFrame:
+    """Per table and run of two successive runs (one at ``first_run`` seeing
+    changes up to then, one at ``second_run``): the watermark each run read,
+    its rows and its duration, from the update log."""
+    from wavemark.operators.audit import load_history as history
+
+    wh = fresh_warehouse(spark, "history")
+    src = Sources(spark, source_dir)
+    refresh_tables(wh, src, start=first_run, until=first_run)
+    refresh_tables(wh, src, start=second_run)
+    return history(wh.update_log(), settings.FLOOR)

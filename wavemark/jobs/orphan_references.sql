@@ -1,0 +1,91 @@
+WITH enriched AS (
+  SELECT v.id AS id_version, v.tactic_id AS id_tactic, cg.id AS id_content_group, cg.offer_id AS id_offer,
+         coalesce(v.language, 'English Global Default') AS language_desc,
+         v.audience_segment AS audience_segment_desc, v.name AS version_name,
+         v.start_date AS planned_start_dte, v.end_date AS planned_end_dte,
+         v.actual_start_dt AS actual_start_dte, v.actual_end_dt AS actual_end_dte,
+         p.placement_type_row, p.placement_type_column, pt.placement_type_name AS placement_type,
+         coalesce(v.update_dt, v.created_dt) AS modified_ts, b.audiencesegment_id,
+         NULL AS batch
+  FROM src_version v
+  LEFT JOIN src_module m ON v.module_id = m.id
+  LEFT JOIN src_content_group cg ON m.content_group_id = cg.id
+  LEFT JOIN src_segment_version b ON v.id = b.placementversion_id
+  LEFT JOIN src_position p ON v.vehicle_placement_position_id = p.id
+  LEFT JOIN src_placement_type pt ON p.placement_type_id = pt.id
+  WHERE coalesce(v.update_dt, v.created_dt) > TIMESTAMP '2000-01-01 00:00:00'
+    AND v.tactic_id NOT IN (1259, 1260, 1261, 1262, 1263, 1264, 1265, 1266, 1267, 1268, 1269, 1270, 1271, 1272, 1273, 1274, 1275, 1276, 1277, 1278, 1279, 1280, 1281, 1282, 1283, 1284, 1285, 1286)
+),
+ranked AS (
+  SELECT *,
+         CAST(row_number() OVER (PARTITION BY batch, audiencesegment_id
+                                 ORDER BY placement_type_row ASC NULLS LAST, id_version) AS BIGINT) AS position_row,
+         CAST(row_number() OVER (PARTITION BY batch, audiencesegment_id
+                                 ORDER BY placement_type_column ASC NULLS LAST, id_version) AS BIGINT) AS position_column
+  FROM enriched
+),
+collapsed AS (
+  SELECT id_version, id_tactic, id_content_group, id_offer, language_desc, audience_segment_desc,
+       version_name, planned_start_dte, planned_end_dte, actual_start_dte, actual_end_dte,
+       position_row, position_column, placement_type, modified_ts
+  FROM ranked
+  QUALIFY row_number() OVER (PARTITION BY id_version ORDER BY position_row DESC, position_column DESC) = 1
+),
+campaign AS (
+SELECT CAST(id AS BIGINT) AS id_campaign, name AS campaign_name, audience AS audience_desc,
+       '' AS primary_objective, current_status AS status,
+       planned_start_dt AS planned_start_dte, planned_end_dt AS planned_end_dte,
+       actual_start_dt AS actual_start_dte, actual_end_dt AS actual_end_dte,
+       coalesce(update_dt, created_dt) AS modified_ts
+FROM src_campaign
+WHERE coalesce(update_dt, created_dt) > TIMESTAMP '2000-01-01 00:00:00'
+),
+tactic AS (
+SELECT id AS id_tactic, campaign_id AS id_campaign,
+       CASE WHEN audience_criteria IS NULL THEN 'Members with upcoming arrivals at the ' || brand_name
+            ELSE audience_criteria END AS audience_desc,
+       name AS tactic_name, '' AS tactic_objective,
+       CAST(actual_start_dt AS DATE) AS tactic_start_dte, CAST(actual_end_dt AS DATE) AS tactic_end_dte,
+       'In-Market' AS tactic_status, tactic_type AS tactic_channel, 'Batch' AS tactic_setup_type,
+       'Marketing' AS tactic_type, 'PCM' AS tactic_publisher,
+       CAST(planned_start_dt AS DATE) AS planned_start_dte, CAST(planned_end_dt AS DATE) AS planned_end_dte,
+       update_dt AS modified_ts
+FROM src_tactic
+WHERE coalesce(update_dt, created_dt) > TIMESTAMP '2000-01-01 00:00:00'
+),
+offer AS (
+SELECT DISTINCT id AS id_offer, name || '-' || description AS offer_name, offer_type,
+       '' AS hurdle_value, '' AS hurdle_type, '' AS promo_code,
+       value_amount AS award_value, value_amount_type AS award_type, current_status AS status,
+       CAST(actual_start_dt AS DATE) AS offer_start_dte, CAST(actual_end_dt AS DATE) AS offer_end_dte,
+       coalesce(update_dt, created_dt) AS modified_ts
+FROM src_offer
+WHERE coalesce(update_dt, created_dt) > TIMESTAMP '2000-01-01 00:00:00'
+),
+link AS (
+SELECT DISTINCT l.id AS id_link, v.id AS id_version, split_part(l.original_url, '/', 1) AS domain,
+       l.original_url AS base_url, l.final_url, l.linked_text AS cta_text, l.bit_type_name AS link_type,
+       l.created_ts AS modified_ts
+FROM src_link l
+JOIN src_version v ON v.tactic_id = l.tactic_id AND v.module_id = l.module_id
+WHERE l.outdated_flag IS false AND l.created_ts > TIMESTAMP '2000-01-01 00:00:00'
+),
+treatment AS (
+SELECT DISTINCT id, treatment_id AS id_treatment, pv_id AS id_version, created_at AS modified_ts
+FROM src_treatment
+WHERE created_at > TIMESTAMP '2000-01-01 00:00:00'
+)
+SELECT 'tactic' AS "table", 'id_campaign' AS "column", CAST(id_tactic AS BIGINT) AS row_id, CAST(id_campaign AS BIGINT) AS missing
+FROM tactic WHERE id_campaign IS NOT NULL AND id_campaign NOT IN (SELECT id_campaign FROM campaign)
+UNION ALL
+SELECT 'version', 'id_tactic', id_version, id_tactic
+FROM collapsed WHERE id_tactic IS NOT NULL AND id_tactic NOT IN (SELECT id_tactic FROM tactic)
+UNION ALL
+SELECT 'version', 'id_offer', id_version, id_offer
+FROM collapsed WHERE id_offer IS NOT NULL AND id_offer NOT IN (SELECT id_offer FROM offer)
+UNION ALL
+SELECT 'link', 'id_version', id_link, id_version
+FROM link WHERE id_version IS NOT NULL AND id_version NOT IN (SELECT id_version FROM collapsed)
+UNION ALL
+SELECT 'treatment', 'id_version', id, id_version
+FROM treatment WHERE id_version IS NOT NULL AND id_version NOT IN (SELECT id_version FROM collapsed)

@@ -56,3 +56,23 @@ def id_rows(batch: DataFrame, table: str, id_column: str, start: datetime) -> Da
         F.lit(table).alias("table"),
         timestamp_literal(start).alias("ingest_start_ts"),
         F.col(id_column).cast("long").alias("id"))
+
+
+def load_history(log: DataFrame, floor: datetime) -> DataFrame:
+    """Per logged load: table, run start, the watermark it read (the previous
+    logged start of that table, else ``floor``), rows loaded and seconds from
+    start to end of its data write.
+
+    The log holds one row per load, so the per-table window is small.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("table").orderBy("ingest_start_ts")
+    previous = F.lag("ingest_start_ts").over(w)
+    seconds = (F.unix_micros(F.col("ingest_end_ts").cast("timestamp"))
+               - F.unix_micros(F.col("ingest_start_ts").cast("timestamp"))) / F.lit(1_000_000.0)
+    return log.select(
+        "table", "ingest_start_ts",
+        F.coalesce(previous, timestamp_literal(floor)).alias("watermark"),
+        F.col("count").alias("rows_loaded"),
+        seconds.alias("seconds"))

@@ -107,3 +107,35 @@ def removed(df: DataFrame, column: str, keys: DataFrame, guard: SetGuard) -> Dat
         return df.filter(F.lit(False))
     marked = _marked(df, column, keys)
     return marked.filter(F.col("_ok").isNull() & F.col(column).isNotNull()).select(*df.columns)
+
+
+# Foreign keys of the warehouse model: (child table, column, parent table, parent key).
+REFERENCES = (
+    ("tactic", "id_campaign", "campaign", "id_campaign"),
+    ("version", "id_tactic", "tactic", "id_tactic"),
+    ("version", "id_offer", "offer", "id_offer"),
+    ("link", "id_version", "version", "id_version"),
+    ("treatment", "id_version", "version", "id_version"),
+)
+
+
+def orphans(tables: dict[str, DataFrame], id_columns: dict[str, str]) -> DataFrame:
+    """Rows whose non-NULL foreign key names no row of the parent table:
+    ``table``, ``column``, ``row_id`` (the row's first column), ``missing``.
+
+    Each check is an anti-join against the parent's distinct keys, so a hot
+    key on the child side is split by adaptive execution like any join.
+    """
+    parts = []
+    for child, column, parent, key in REFERENCES:
+        keys = tables[parent].select(F.col(key).alias("_pk")).distinct()
+        rows = tables[child].filter(F.col(column).isNotNull())
+        missing = rows.join(keys, rows[column] == keys["_pk"], "left_anti")
+        parts.append(missing.select(
+            F.lit(child).alias("table"), F.lit(column).alias("column"),
+            F.col(id_columns[child]).cast("long").alias("row_id"),
+            F.col(column).cast("long").alias("missing")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
