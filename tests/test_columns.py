@@ -70,3 +70,16 @@ def test_changed_since_is_pushed_to_the_parquet_scan(spark, data_dir):
     src = Sources(spark, f"{data_dir}/sf0.001")
     df = src["src_campaign"].filter(changed_since("update_dt", "created_dt", datetime(2003, 1, 1)))
     assert "PushedFilters: [Or(GreaterThan(update_dt" in plan_text(df)
+
+
+def test_jdbc_reader_options_partition_and_keep_naive_timestamps():
+    import pytest
+
+    from wavemark.sources.jdbc import jdbc_options
+
+    opts = jdbc_options("jdbc:postgresql://db/ops", "public.treatment_placement_versions",
+                        "id", 1, 1_000_000, 64)
+    assert opts["preferTimestampNTZ"] == "true"
+    assert (opts["partitionColumn"], opts["numPartitions"]) == ("id", "64")
+    with pytest.raises(ValueError):
+        jdbc_options("jdbc:x", "t", "id", 1, None, 4)
