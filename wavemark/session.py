@@ -43,7 +43,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     its own; on a cluster the setting is required, since a machine-local
     folder would not be visible to the executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has no SparkContext
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return folder.rstrip("/")
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         if not sc.master.startswith("local"):
