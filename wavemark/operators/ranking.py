@@ -40,7 +40,9 @@ def ranks(df: DataFrame, group: str | Sequence[str], orders: Mapping[str, str],
     once more to measure, so pass a materialized frame.
     """
     groups = [group] if isinstance(group, str) else list(group)
-    if largest_group(df, groups) <= max_group_rows:
+    # A batch no larger than the bound cannot hold a larger group; the count
+    # of a materialized frame is cheap, the grouped measurement a shuffle.
+    if df.count() <= max_group_rows or largest_group(df, groups) <= max_group_rows:
         out = df
         for name, order in orders.items():
             out = plain_rank_in_group(out, groups, order, tiebreak, name)

@@ -69,10 +69,10 @@ def monthly_version_backfill(warehouse: Warehouse, sources: Mapping[str, DataFra
     if not bounds:
         return []
     run = _run_of(F.coalesce("update_dt", "created_dt"), bounds[0])
-    pre = warehouse.staging_path(table, since) + "-backfill-pre"
+    pre = warehouse.batch_path(table, since) + "-backfill-pre"
     rows = E.version_rows(sources, since, bounds[-1], batch=run,
                           materialize=lambda df: warehouse.materialize(df, pre))
-    staged = warehouse.materialize(rows, warehouse.staging_path(table, since) + "-backfill")
+    staged = warehouse.materialize(rows, warehouse.batch_path(table, since) + "-backfill")
     counts = {r["batch"]: r["n"] for r in
               staged.groupBy("batch").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:

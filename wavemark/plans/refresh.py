@@ -100,13 +100,13 @@ def refresh_table(warehouse: Warehouse, sources: Mapping[str, DataFrame], table:
     since = warehouse.watermark(table, settings.FLOOR)
     hook(table, "start")
     if spec.materializes:
-        pre = warehouse.staging_path(table, since) + "-pre"
+        pre = warehouse.batch_path(table, since) + "-pre"
         batch = spec.extract(sources, since, until,
                              materialize=lambda df: warehouse.materialize(df, pre))
     else:
         batch = spec.extract(sources, since, until)
     key = spec.key
-    staged_path = warehouse.staging_path(table, since) if key else warehouse.batch_path(table, since)
+    staged_path = warehouse.batch_path(table, since)
     n = warehouse.write(batch, staged_path)
     if n == 0:
         return LoadResult(table, "empty", 0, since)

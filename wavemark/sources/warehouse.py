@@ -5,9 +5,9 @@ reads destroys it. So every write goes to a new directory and becomes visible
 only through a row of the commit table ``_commits``:
 
 * an upsert or a cleanse writes a full **snapshot** of the table;
-* an append writes a **batch** directory keyed by the load's input
-  watermark, so a retried load overwrites its own failed attempt instead of
-  adding a second copy;
+* an append commits the **batch** folder of its load, keyed by the load's
+  input watermark, so a retried load overwrites its own failed attempt
+  instead of adding a second copy;
 * a table's state is its latest snapshot plus the batches committed after it.
 
 A load's commit also carries its audit row (table, run start and end, type,
@@ -83,13 +83,14 @@ class Warehouse:
         return "/".join([self.root, *parts])
 
     def batch_path(self, table: str, watermark: datetime) -> str:
-        """Where an appended batch read from ``watermark`` lives; a retry of
-        the same load writes the same place."""
-        return self.path(table, f"batch-w{_tag(watermark)}")
-
-    def staging_path(self, table: str, watermark: datetime) -> str:
-        """Where an upsert batch read from ``watermark`` is materialized once."""
-        return self.path("_staging", table, f"w{_tag(watermark)}")
+        """Where the batch a load reads from ``watermark`` is materialized.
+
+        An appended batch is committed in place; a retry of the same load
+        writes the same folder, replacing its failed attempt. Batches live
+        outside the table folders, so an empty or uncommitted batch never
+        touches a table.
+        """
+        return self.path("_batches", table, f"w{_tag(watermark)}")
 
     def new_snapshot_path(self, table: str) -> str:
         return self.path(table, f"snapshot-{uuid.uuid4().hex}")
