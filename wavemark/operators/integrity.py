@@ -69,14 +69,6 @@ class SetGuard:
         return not self.cleansed or self.has_null
 
 
-def guard_of(name: str, keys: DataFrame, column: str) -> SetGuard:
-    """Measure a set with one small aggregate; only two numbers reach the driver."""
-    row = keys.agg(
-        F.count(F.col(column)).alias("n"),
-        F.max(F.col(column).isNull().cast("int")).alias("nul")).first()
-    return SetGuard(name, int(row["n"] or 0), bool(row["nul"] or 0))
-
-
 def guard_frame(guards: list[SetGuard]) -> DataFrame:
     """The guards as rows: set_name, n_values, has_null, cleansed."""
     from pyspark.sql import SparkSession

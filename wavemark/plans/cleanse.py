@@ -24,7 +24,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wavemark import settings
@@ -77,14 +77,24 @@ def materialize_sets(warehouse: Warehouse, tables: Mapping[str, DataFrame],
     tables tested on versions share one computed version set.
     """
     lazy = valid_set_frames(tables, allowlist)
+    guards: dict[str, I.SetGuard] = {}
 
     def write(name: str) -> DataFrame:
+        # The sets are distinct, so the size and NULL check are two
+        # aggregates observed while the set is written.
         path = f"{folder}/valid_{name}"
-        lazy[name].write.mode("overwrite").parquet(path)
+        column = SET_COLUMNS[name]
+        obs = Observation(f"guard_{name}_{uuid.uuid4().hex}")
+        lazy[name].observe(
+            obs, F.count(F.col(column)).alias("n"),
+            F.max(F.col(column).isNull().cast("int")).alias("nul"),
+        ).write.mode("overwrite").parquet(path)
+        got = obs.get
+        guards[name] = I.SetGuard(name, int(got.get("n") or 0), bool(got.get("nul") or 0))
         return warehouse.spark.read.parquet(path)
 
-    # The campaign set is written first; the three others read from it and
-    # from each other only through the written tactic set.
+    # The campaign set is written first; the tactic set reads it, and the
+    # version and offer sets read the written tactic set.
     frames = {"campaign": write("campaign")}
     lazy = valid_set_frames(tables, frames["campaign"])
     frames["tactic"] = write("tactic")
@@ -92,9 +102,6 @@ def materialize_sets(warehouse: Warehouse, tables: Mapping[str, DataFrame],
     lazy["offer"] = I.valid_offers(tables["version"], frames["tactic"])
     with ThreadPoolExecutor(max_workers=2) as pool:
         frames["version"], frames["offer"] = pool.map(write, ["version", "offer"])
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        measured = list(pool.map(lambda n: I.guard_of(n, frames[n], SET_COLUMNS[n]), SET_COLUMNS))
-    guards = {g.name: g for g in measured}
     return ValidSets(frames, guards)
 
 
