@@ -156,3 +156,27 @@ def test_load_history_reads_previous_start_as_watermark(spark, scratch):
                  load_history(wh.update_log(), FLOOR).collect())
     assert got == [(datetime(2024, 2, 1), FLOOR, 1), (datetime(2024, 3, 1), datetime(2024, 2, 1), 1)]
     assert all(r.seconds >= 0 for r in load_history(wh.update_log(), FLOOR).collect())
+
+
+def test_compact_keeps_rows_and_leaves_one_folder(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = []
+    for day in (1, 2, 3):
+        rows.append({"id": day, "treatment_id": 1, "pv_id": 5, "created_at": datetime(2024, 1, day, 12)})
+        refresh_table(wh, {"src_treatment": table(spark, "src_treatment", rows)}, "treatment",
+                      start=datetime(2024, 1, day, 13))
+    assert len(wh.paths("treatment")) == 3
+    assert wh.compact("treatment") == 3
+    assert len(wh.paths("treatment")) == 1
+    assert sorted(r.id for r in wh.read("treatment").collect()) == [1, 2, 3]
+    assert wh.update_log().count() == 3
+
+
+def test_large_batch_lists_ids_in_side_table(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    src = {"src_campaign": table(spark, "src_campaign", [
+        {"id": i, "created_dt": T0} for i in (3, 1, 2)])}
+    refresh_table(wh, src, "campaign", start=datetime(2024, 2, 1), inline_ids=2)
+    log = wh.update_log().collect()
+    assert log[0]["count"] == 3 and log[0]["ids"] is None
+    assert sorted(r.id for r in wh.update_log_ids().collect()) == [1, 2, 3]

@@ -210,6 +210,19 @@ class Warehouse:
         df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
         return int(obs.get.get("n", 0) or 0)
 
+    def compact(self, table: str) -> int:
+        """Rewrite the table's snapshot and appended batches as one snapshot.
+
+        Appended batches accumulate one folder per load; compacting keeps the
+        number of folders a read lists small. Returns the row count.
+        """
+        if len(self.paths(table)) <= 1:
+            return self.rows(table)
+        path = self.new_snapshot_path(table)
+        n = self.write(self.read(table), path)
+        self.commit([Entry(table, SNAPSHOT, path, n)])
+        return n
+
     def materialize(self, df: DataFrame, path: str) -> DataFrame:
         """Write ``df`` once to ``path`` and read it back, cutting its lineage."""
         df.write.mode("overwrite").parquet(path)
