@@ -180,3 +180,23 @@ def test_large_batch_lists_ids_in_side_table(spark, scratch):
     log = wh.update_log().collect()
     assert log[0]["count"] == 3 and log[0]["ids"] is None
     assert sorted(r.id for r in wh.update_log_ids().collect()) == [1, 2, 3]
+
+
+def test_monthly_backfill_logs_each_nonempty_month(spark, scratch, data_dir):
+    from pyspark.sql import functions as F
+
+    from wavemark.plans import entities as E
+    from wavemark.plans.backfill import monthly_version_backfill
+    from wavemark.sources.files import Sources
+
+    src = Sources(spark, f"{data_dir}/sf0.001")
+    wh = Warehouse(spark, scratch)
+    results = monthly_version_backfill(wh, src, (2022, 1), (2026, 12), inline_ids=10)
+    log = wh.update_log().collect()
+    assert len(log) == len(results) and all(r["ids"] is None or r["count"] <= 10 for r in log)
+    assert sum(r["count"] for r in log) == wh.update_log_ids().count() + sum(
+        r["count"] for r in log if r["ids"] is not None)
+    bounded = E.version_rows(src, datetime(2000, 1, 1), datetime(2027, 1, 1))
+    assert sum(r["count"] for r in log) == bounded.count()
+    assert wh.read("version").count() == bounded.select("id_version").distinct().count()
+    assert wh.read("version").groupBy("id_version").count().filter(F.col("count") > 1).count() == 0

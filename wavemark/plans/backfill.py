@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from wavemark import settings
 from wavemark.functions.columns import timestamp_literal
-from wavemark.operators.audit import id_rows
 from wavemark.operators.merge import upsert
 from wavemark.plans import entities as E
 from wavemark.plans.refresh import LoadResult, utc_now
@@ -84,8 +83,9 @@ def monthly_version_backfill(warehouse: Warehouse, sources: Mapping[str, DataFra
     large = [k for k, n in counts.items() if n > inline_ids]
     if large:
         big = staged.filter(F.col("batch").isin(large))
-        warehouse.write_ids(id_rows(big, table, "id_version", since).withColumn(
-            "ingest_start_ts", _bound(F.col("batch"))))
+        warehouse.write_ids(big.select(
+            F.lit(table).alias("table"), _bound(F.col("batch")).alias("ingest_start_ts"),
+            F.col("id_version").cast("long").alias("id")), table, since)
     end = clock()
     ids = F.sort_array(F.collect_list("id_version"))
     small = staged.filter(~F.col("batch").isin(large)) if large else staged

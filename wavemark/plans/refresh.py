@@ -122,7 +122,7 @@ def refresh_table(warehouse: Warehouse, sources: Mapping[str, DataFrame], table:
         entry = Entry(table, BATCH, staged_path, n)
     id_column = ID_COLUMNS[table]
     if n > inline_ids:
-        warehouse.write_ids(id_rows(staged, table, id_column, start))
+        warehouse.write_ids(id_rows(staged, table, id_column, start), table, since)
     end = max(start, clock())
     log_row = audit_row(staged, table, id_column, start, end, n, inline_ids)
     hook(table, "data_written")

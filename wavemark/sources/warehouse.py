@@ -13,9 +13,8 @@ only through a row of the commit table ``_commits``:
 A load's commit also carries its audit row (table, run start and end, type,
 count, ids) in the same file; :meth:`Warehouse.update_log` is the view of
 those rows, so the data becoming visible and the watermark advancing are one
-write. A
-cleanse commits its six snapshots in one row group with no audit fields, so
-it stays out of the update log. One writer at a time is assumed.
+write. A cleanse commits its six snapshots in one commit with no audit row,
+so it stays out of the update log. One writer at a time is assumed.
 
 The commit table is tiny (one row per load), one folder per commit so that a
 commit is a single job writing a single file; its metadata columns are read
@@ -162,11 +161,17 @@ class Warehouse:
         return c.select(*[F.col(f"log_{n}").alias(n) for n in UPDATE_LOG_SCHEMA.fieldNames()])
 
     def update_log_ids(self) -> DataFrame:
-        """Ids of loads too large to list inline in their log row."""
+        """Ids of logged loads too large to list inline in their log row.
+
+        Ids written by a load that was never committed are not shown.
+        """
         try:
-            return self.spark.read.schema(UPDATE_LOG_IDS_SCHEMA).parquet(self.path("update_log_ids"))
+            ids = (self.spark.read.schema(UPDATE_LOG_IDS_SCHEMA)
+                   .option("recursiveFileLookup", "true").parquet(self.path("update_log_ids")))
         except AnalysisException:
             return self.spark.createDataFrame([], UPDATE_LOG_IDS_SCHEMA)
+        logged = self.update_log().select("table", "ingest_start_ts")
+        return ids.join(logged, ["table", "ingest_start_ts"], "left_semi")
 
     def paths(self, table: str) -> list[str]:
         """Directories that make up the table now: latest snapshot, later batches."""
@@ -198,9 +203,6 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read_path(self, table: str, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schemas[table]).parquet(path)
-
     # --------------------------------------------------------------- writes
 
     def write(self, df: DataFrame, path: str) -> int:
@@ -228,6 +230,7 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def write_ids(self, ids: DataFrame) -> None:
-        """Append rows to the update_log_ids side table."""
-        ids.write.mode("append").parquet(self.path("update_log_ids"))
+    def write_ids(self, ids: DataFrame, table: str, watermark: datetime) -> None:
+        """Write the id rows of the load of ``table`` that read ``watermark``;
+        a retry of that load replaces them."""
+        ids.write.mode("overwrite").parquet(self.path("update_log_ids", table, f"w{_tag(watermark)}"))
