@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -69,11 +69,8 @@ class SetGuard:
         return not self.cleansed or self.has_null
 
 
-def guard_frame(guards: list[SetGuard]) -> DataFrame:
+def guard_frame(spark: SparkSession, guards: list[SetGuard]) -> DataFrame:
     """The guards as rows: set_name, n_values, has_null, cleansed."""
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
     return spark.createDataFrame(
         [(g.name, g.n_values, g.has_null, g.cleansed) for g in guards],
         "set_name string, n_values long, has_null boolean, cleansed boolean")

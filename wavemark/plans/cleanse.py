@@ -54,7 +54,8 @@ class ValidSets:
     guards: dict[str, I.SetGuard]
 
     def guard_frame(self) -> DataFrame:
-        return I.guard_frame([self.guards[n] for n in SET_COLUMNS])
+        spark = self.frames["campaign"].sparkSession
+        return I.guard_frame(spark, [self.guards[n] for n in SET_COLUMNS])
 
 
 def valid_set_frames(tables: Mapping[str, DataFrame], allowlist: DataFrame) -> dict[str, DataFrame]:
