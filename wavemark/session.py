@@ -15,8 +15,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins from
 # measured sizes (broadcasting only sides it measured as small), coalesces
-# small shuffle partitions and splits skewed join partitions.
+# small shuffle partitions and splits skewed join partitions. Shuffles start
+# with many partitions and are coalesced to about 128 MB each, so a large
+# batch spreads over the cluster and a small one does not pay for empty
+# tasks; scans are split into 256 MB pieces.
 RECOMMENDED_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -32,6 +38,8 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended(spark: SparkSession) -> None:
+    """Set :data:`RECOMMENDED_CONF` on a session (the state store provider only
+    takes effect for streaming queries started afterwards)."""
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
 
