@@ -1,8 +1,7 @@
 """Key sets reachable from the validated-campaign allowlist, and cleanse
 survivors.
 
-The reference semantics are SQL ``NOT IN`` deletes guarded by a Python
-emptiness check:
+The cleanse follows SQL ``NOT IN`` deletes guarded by an emptiness check:
 
 * a table whose valid set is empty is left whole;
 * a NULL in the campaign set stops every campaign delete (``NOT IN`` a list
