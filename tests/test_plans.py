@@ -64,3 +64,24 @@ def test_hot_link_key_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    from wavemark.jobs import integrity
+
+    folder = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        outs = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            outs.append((extracts.version_extract(spark, folder).collect(),
+                         integrity.cleanse_invalid_records(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+    def key(rows):
+        return sorted((tuple(r) for r in rows), key=lambda t: [(x is None, str(x)) for x in t])
+
+    assert key(outs[0][0]) == key(outs[1][0])
+    assert key(outs[0][1]) == key(outs[1][1])
