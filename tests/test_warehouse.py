@@ -200,3 +200,17 @@ def test_monthly_backfill_logs_each_nonempty_month(spark, scratch, data_dir):
     assert sum(r["count"] for r in log) == bounded.count()
     assert wh.read("version").count() == bounded.select("id_version").distinct().count()
     assert wh.read("version").groupBy("id_version").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_command_line_load_then_cleanse(spark, scratch, data_dir, capsys):
+    from wavemark.__main__ import main, parse_args
+
+    assert parse_args(["load", "--sources", "s", "--warehouse", "w", "--tables", "link, campaign"]).tables \
+        == ["link", "campaign"]
+    with pytest.raises(SystemExit):
+        parse_args(["load", "--sources", "s", "--warehouse", "w", "--tables", "nope"])
+    folder = f"{data_dir}/sf0.001"
+    assert main(["load", "--sources", folder, "--warehouse", scratch, "--tables", "campaign,tactic"]) == 0
+    assert main(["cleanse", "--sources", folder, "--warehouse", scratch]) == 0
+    out = capsys.readouterr().out
+    assert "campaign ok" in out and "rows_after" in out
