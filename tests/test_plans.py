@@ -85,3 +85,33 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 
     assert key(outs[0][0]) == key(outs[1][0])
     assert key(outs[0][1]) == key(outs[1][1])
+
+
+def test_hot_version_in_treatment_cleanse_is_split(spark):
+    from wavemark.operators.integrity import SetGuard, survivors
+
+    # made-up treatments: a third of them point at one version
+    rows = [(i, 1, 7 if i % 3 == 0 else i, datetime(2024, 1, 2)) for i in range(30000)]
+    treatment = spark.createDataFrame(rows, "id long, id_treatment long, id_version long, modified_ts timestamp_ntz")
+    valid = spark.createDataFrame([(v,) for v in range(0, 30000, 2)], "id_version long")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "32"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        kept = survivors(treatment, "id_version", valid, SetGuard("version", 15000, False))
+        got = kept.collect()
+        expected = sum(1 for r in rows if r[2] % 2 == 0 and r[2] < 30000)
+        assert len(got) == expected
+        assert "SortMergeJoin(skew=true)" in plan_text(kept, "simple")
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
