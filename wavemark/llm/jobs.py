@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavemark.llm import fingerprints, languages, near_duplicates
+from wavemark.llm import decontamination, fingerprints, languages, near_duplicates, packing, sharding, token_files
+from wavemark.llm.storage import new_folder
+from wavemark.llm.tokens import tokenizer_text
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +34,43 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 % or more."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), n=3, percent=90)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in the benchmark, and in which items.
+
+    A document is contaminated if at least a twentieth of its words lie in
+    13-word passages of the benchmark.
+    """
+    found = decontamination.scan(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        decontamination.contaminated().alias("contaminated"))
+
+
+def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the token ids of all documents to indexed files and reads each document back by its key."""
+    docs = _table(spark, folder, "documents")
+    target = new_folder(spark, "tokens")
+    directory = token_files.write_tokens(docs, target, tokenizer_text("word_bpe_49k.json"), end_id=1)
+    found = token_files.read_tokens(docs.select(F.col("doc_id").alias("key")), directory, target)
+    return found.select(F.col("key").alias("doc_id"), "start",
+                        F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.crc32("ids").alias("ids_crc32"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals all documents out to eight shards in a reproducible random order."""
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    placed = sharding.sharded(rows, 8, ["doc_id", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Packs the token ids of all documents into sequences of at most 1,024."""
+    pieces = packing.cut(_table(spark, folder, "documents"), tokenizer_text("byte_bpe_50k.json"), end_id=2)
+    return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
