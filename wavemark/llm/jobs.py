@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavemark.llm import decontamination, fingerprints, languages, near_duplicates, packing, sharding, token_files
+from wavemark.llm import (
+    archives,
+    decontamination,
+    fingerprints,
+    languages,
+    near_duplicates,
+    packing,
+    sharding,
+    token_files,
+)
 from wavemark.llm.storage import new_folder
 from wavemark.llm.tokens import tokenizer_text
 
@@ -74,3 +83,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Packs the token ids of all documents into sequences of at most 1,024."""
     pieces = packing.cut(_table(spark, folder, "documents"), tokenizer_text("byte_bpe_50k.json"), end_id=2)
     return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def page_archives_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to web archives, makes these seekable, and reads every record back."""
+    target = new_folder(spark, "archives")
+    written = archives.write_pages(_table(spark, folder, "pages"), target)
+    return archives.read_pages(archives.normalise(written, target), target).drop("html")

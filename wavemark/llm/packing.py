@@ -70,9 +70,8 @@ def cut(docs: DataFrame, tokenizer: str, end_id: int, length: int = LENGTH) -> D
         encode, end = Encoder(shared.value), np.array([end_id], "<u4").tobytes()
         for block in blocks(batches):
             rows = []
-            for key, ids in zip(block.column("doc_id").to_pylist(),
-                                encode(block.column("text").fill_null("").to_pylist())):
-                ids += end
+            for key, text in zip(block.column("doc_id").to_pylist(), block.column("text").to_pylist()):
+                ids = encode(text or "") + end
                 total = len(ids) // 4
                 edges = [0, *range(total % length or length, total + 1, length)]
                 rows += [(key, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -138,11 +139,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
         if first is None:
             return
         with new_file(folder, f"{shard:06d}.ids") as out:
-            for block in blocks(_chained(first, batches)):
+            for block in blocks(chain([first], batches)):
                 keys.append(block.column(0).to_numpy().astype(np.int64))
-                texts = block.column("text").fill_null("").to_pylist()
-                for ids in encode(texts):
-                    ids = np.append(np.frombuffer(ids, "<u4"), end_id)
+                for text in block.column("text").to_pylist():
+                    ids = np.append(np.frombuffer(encode(text or ""), "<u4"), end_id)
                     out.write(ids.astype(f"<u{width}").tobytes())
                     sizes.append(len(ids))
         found, lengths = np.concatenate(keys).view(np.uint64), np.array(sizes)
@@ -157,11 +157,6 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
     return with_offsets(shards, "shard", "n_ids", "before")[0]
 
 
-def _chained(first: pa.RecordBatch, rest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield first
-    yield from rest
-
-
 def read_tokens(keys: DataFrame, directory: DataFrame, folder: str, width: int = 2) -> DataFrame:
     """``key``, ``start``, ``ids`` (32-bit, little-endian) for the given ``key`` column.
 

@@ -2,8 +2,8 @@
 
 Tokenizers that split a text into words before merging give a word the same
 ids wherever it stands. Texts are cut only where the tokenizer itself always
-cuts: between a character that is no white space and a single space before
-another such character. Encoding the pieces and joining their ids then equals
+cuts: at a single space or line break between characters that are no white
+space. Encoding the pieces and joining their ids then equals
 encoding the whole text, and words seen before cost only a lookup.
 """
 
@@ -16,12 +16,18 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
-# Pieces remembered in each Python worker, about 200 MB. Frequent ones come early;
-# those first seen later are encoded again in each batch.
+# Pieces remembered in each Python worker, about 150 MB. Frequent ones come early;
+# those first seen later are encoded again each time.
 PIECES_HELD = 1_000_000
 
-_CUT = re.compile(r"(?<=\S)(?= \S)")
+_CUT = re.compile(r"(?<=\S) (?=\S)")
 _WIDE = re.compile(r"\s\s")
+_PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")  # Latin letters that are one letter in lower case too
+
+# How byte-level vocabularies write bytes: printable ones as themselves, others as characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
+_MARKS = ".,;:!?"
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -32,27 +38,53 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+class _Pieces(dict[str, bytes]):
+    """Ids of pieces, encoded when first asked for. ``before`` stands in front of each in its text."""
+
+    def __init__(self, tokenizer: Tokenizer, before: str) -> None:
+        self.tokenizer, self.before = tokenizer, before
+        # How the tokenizer's model sees a plain word: perhaps with a mark for the space, perhaps in lower case.
+        probe = before + "Ab"
+        if tokenizer.normalizer:
+            probe = tokenizer.normalizer.normalize_str(probe)
+        (seen, _), *more = tokenizer.pre_tokenizer.pre_tokenize_str(probe)
+        self.plain = not more and seen.lower().endswith("ab") and "ByteLevel" in str(tokenizer.pre_tokenizer)
+        self.mark, self.lower = seen[:-2], seen.endswith("ab")
+        self.marks = {mark: self._ids(mark) for mark in _MARKS}
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.plain and _PLAIN.fullmatch(piece):
+            word = piece.lower() if self.lower else piece
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(_BYTES)
+            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(self.mark + word)]).tobytes()
+        elif piece[-1:] in self.marks and _PLAIN.fullmatch(piece[:-1]):
+            # A mark after a letter is always split off.
+            ids = self[piece[:-1]] + self.marks[piece[-1]]
+        else:
+            ids = self._ids(self.before + piece)
+        if len(self) < PIECES_HELD:
+            self[piece] = ids
+        return ids
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens added."""
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_str(definition)
+        self.first, self.spaced = _Pieces(tokenizer, ""), _Pieces(tokenizer, " ")
+        self.newline = self.first["\n"]
 
-    def pieces(self, text: str) -> list[str]:
+    def __call__(self, text: str) -> bytes:
+        """The ids of a text."""
         if _WIDE.search(text):
-            return _CUT.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + piece for piece in rest]]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        cut = [self.pieces(text) for text in texts]
-        new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
-        ids = {piece: array("I", found.ids).tobytes()
-               for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        if len(self.known) < PIECES_HELD:
-            self.known.update(ids)
-            return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
-        return [b"".join([self.known.get(piece) or ids.get(piece, b"") for piece in pieces]) for pieces in cut]
+            return self._line(_CUT.split(text))
+        return self.newline.join([self._line(line.split(" ")) for line in text.split("\n")])
+
+    def _line(self, pieces: list[str]) -> bytes:
+        return self.first[pieces[0]] + b"".join(map(self.spaced.__getitem__, pieces[1:]))
