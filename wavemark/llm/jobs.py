@@ -16,6 +16,7 @@ from wavemark.llm import (
     languages,
     near_duplicates,
     packing,
+    scoring,
     sharding,
     token_files,
 )
@@ -90,3 +91,10 @@ def page_archives_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(spark, "archives")
     written = archives.write_pages(_table(spark, folder, "pages"), target)
     return archives.read_pages(archives.normalise(written, target), target).drop("html")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, by models that a fifth of them had no part in."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = _table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return scoring.score(docs, docs.where("NOT held_out"))
