@@ -16,6 +16,7 @@ from wavemark.llm import (
     languages,
     near_duplicates,
     packing,
+    repeats,
     scoring,
     sharding,
     token_files,
@@ -98,3 +99,11 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     docs = _table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return scoring.score(docs, docs.where("NOT held_out"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur more than once."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    rest = repeats.remove_repeats(docs)
+    return rest.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
