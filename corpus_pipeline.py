@@ -7,6 +7,7 @@ last keep the columns of ``documents``. :func:`run` applies them to a folder.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts long passages that occur more than once; a document with nothing else goes."""
-    @F.udf("string")
-    def whole_characters(data: bytes) -> str:
-        return bytes(data).decode("utf-8", "ignore")  # a cut may fall inside a character
+    @F.arrow_udf("string")
+    def whole_characters(column: pa.Array) -> pa.Array:
+        # A cut may fall inside a character.
+        return pa.array([data.as_py().decode("utf-8", "ignore") for data in column], pa.string())
 
     rest = repeats.remove_repeats(docs, PASSAGE_BYTES).withColumn("text", whole_characters("kept"))
     rest = rest.where("n_removed = 0 OR trim(text) != ''").withColumn(
