@@ -12,9 +12,9 @@ compared with each other. Nodes are compared only if they can link:
 
 What remains is verified once for each pair, on the full sets. A group of
 thousands of similar texts would still give millions of pairs that all say the
-same. So the nodes sharing a prefix shingle are first compared with only the
-least and the largest among them. Then those still in different components are
-compared with each other, which finds every remaining connection.
+same. So each node is first compared with only the least of all that it shares
+a prefix shingle with. Then those still in different components are compared
+with each other, which finds every remaining connection.
 
 Defined cases: words are runs without white space, A-Z in lower case; a text
 with fewer words than ``n`` has its whole word sequence as one shingle; a null
@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     heads = sets.join(nodes, ["set_id", "doc_id"], "left_semi")
     entries = heads.select("set_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "shingle"))
     groups = (entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-              .where("low != high"))
+              .where("low != high").drop("high"))
     entries = stored(entries.join(groups, "shingle"), "entries")
     alive = entries.select("set_id").distinct()
     full = stored(_full_sets(docs, nodes.join(alive, "set_id", "left_semi"), n), "sets")
@@ -162,9 +162,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         return rows.select("shingle", F.col("set_id").alias(name), F.col("n").alias(f"{name}_n"),
                            F.col("pos").alias(f"{name}_pos"), *more)
 
-    ends = entries.where("set_id IN (low, high)")
-    first = (side(entries, "a").join(side(ends, "b"), "shingle").where("a != b").where(_can_link(percent))
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    least = entries.where("set_id = low")
+    first = (side(entries, "a").join(side(least, "b"), "shingle").where("a > b").where(_can_link(percent))
+             .groupBy("a").agg(F.min("b").alias("b")))
     first = stored(first, "pairs")
     links = _linked(first, spreads, full, percent)
 

@@ -142,7 +142,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     sampled = stored(_sampled(docs.where(F.octet_length("text") >= length), length), "samples")
     texts = stored(sampled.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "texts")
     places = (sampled.join(texts, ["text_id", "doc_id"], "left_semi")
-              .select("text_id", F.inline(F.arrays_zip("place", "first", "last", "name"))).distinct())
+              .select("text_id", F.inline(F.arrays_zip("place", "first", "last", "name"))))
     names = places.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     near = (places.join(names, "name").groupBy("text_id")
             .agg(F.collect_list(F.struct("place", "first", "last")).alias("found")))
