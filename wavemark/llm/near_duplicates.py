@@ -37,6 +37,8 @@ from wavemark.llm.storage import stored
 
 # Shingle frequencies are kept in so many counters, shared by hash, at any corpus size.
 COUNTERS = 1 << 18
+# Marks that pick the texts to read again: 4 MB in all.
+MARKS = 1 << 25
 _RANGES = 16
 
 
@@ -94,10 +96,36 @@ def shingle_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, set_id long, prefix array<long>, spread array<int>")
 
 
+def _filter_of(ids: DataFrame) -> np.ndarray:
+    """Marks for ids, shared by hash: an id without a mark is not among them. Of fixed size."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(MARKS, bool)
+        for batch in batches:
+            found[_mark(batch.column(0))] = True
+        yield pa.record_batch([pa.array([np.packbits(found).tobytes()], pa.binary())], ["marks"])
+
+    def unite(a: bytes, b: bytes) -> bytes:
+        return (np.frombuffer(a, np.uint8) | np.frombuffer(b, np.uint8)).tobytes()
+
+    parts = ids.mapInArrow(mark, "marks binary").rdd.map(lambda r: bytes(r[0]))
+    return np.frombuffer(parts.treeReduce(unite) if parts.getNumPartitions() else bytes(MARKS // 8), np.uint8)
+
+
+def _mark(ids: pa.Array) -> np.ndarray:
+    return (mix(ids.fill_null(-1).to_numpy().astype(np.int64).view(np.uint64)) % np.uint64(MARKS)).astype(np.int64)
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``set_id`` and all shingle hashes of the wanted nodes, from one text of each."""
+    """``set_id`` and all shingle hashes of the wanted nodes, from one text of each.
+
+    A filter of fixed size picks the texts where they are read, so only the sets move.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_filter_of(wanted.select("doc_id")))
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.unpackbits(shared.value).astype(bool)
         for block in blocks(batches):
+            block = block.filter(pa.array(marks[_mark(block.column("doc_id"))]))
             rows, hashes = shingles(*text_bytes(block.column("text")), n)
             sizes = np.bincount(rows, minlength=block.num_rows)
             ends = np.concatenate([[0], np.cumsum(sizes)]) * 8
@@ -106,8 +134,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                                    pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())],
                                   ["set_id", "hashes"])
 
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi")
-    return (texts.select("text").mapInArrow(hashed, "set_id long, hashes binary")
+    return (docs.select("doc_id", "text").mapInArrow(hashed, "set_id long, hashes binary")
             .join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
 
 
