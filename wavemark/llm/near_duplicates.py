@@ -145,8 +145,20 @@ def _can_link(percent: int) -> Column:
             & ((100 + percent) * overlap >= percent * (F.col("a_n") + F.col("b_n"))))
 
 
-def _linked(pairs: DataFrame, spreads: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that really link: suffix filter, then both full sets."""
+def _of(table: DataFrame, side: str, column: str) -> DataFrame:
+    return table.select(F.col("set_id").alias(side), F.col(column).alias(f"{side}_{column}"))
+
+
+def _suffix_filter(pairs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets can overlap enough, range by range of their hashes."""
+    bound = F.aggregate(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    total = F.aggregate(F.concat("a_spread", "b_spread"), F.lit(0), lambda x, y: x + y)
+    return (pairs.join(_of(spreads, "a", "spread"), "a").join(_of(spreads, "b", "spread"), "b")
+            .where((100 + percent) * bound >= percent * total).select("a", "b"))
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that really link, by their full sets."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             same = []
@@ -156,14 +168,9 @@ def _linked(pairs: DataFrame, spreads: DataFrame, full: DataFrame, percent: int)
                 same.append(100 * common >= percent * (len(one) + len(two) - common))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    def of(table: DataFrame, side: str, column: str) -> DataFrame:
-        return table.select(F.col("set_id").alias(side), F.col(column).alias(f"{side}_{column}"))
-
-    bound = F.aggregate(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    total = F.aggregate(F.concat("a_spread", "b_spread"), F.lit(0), lambda x, y: x + y)
-    near = (pairs.join(of(spreads, "a", "spread"), "a").join(of(spreads, "b", "spread"), "b")
-            .where((100 + percent) * bound >= percent * total).select("a", "b"))
-    return stored(near.join(of(full, "a", "hashes"), "a").join(of(full, "b", "hashes"), "b")
+    used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    full = stored(_full_sets(docs, stored(nodes.join(used, "set_id", "left_semi"), "wanted"), n), "sets")
+    return stored(pairs.join(_of(full, "a", "hashes"), "a").join(_of(full, "b", "hashes"), "b")
                   .mapInArrow(verify, "a long, b long"), "links")
 
 
@@ -181,7 +188,6 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
               .where("low != high").drop("high"))
     entries = stored(entries.join(groups, "shingle"), "entries")
     alive = entries.select("set_id").distinct()
-    full = stored(_full_sets(docs, nodes.join(alive, "set_id", "left_semi"), n), "sets")
     spreads = stored(heads.join(alive, "set_id", "left_semi").select("set_id", "spread")
                      .dropDuplicates(["set_id"]), "spreads")
 
@@ -191,9 +197,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     least = entries.where("set_id = low")
     first = (side(entries, "a").join(side(least, "b"), "shingle").where("a > b").where(_can_link(percent))
-             .groupBy("a").agg(F.min("b").alias("b")))
-    first = stored(first, "pairs")
-    links = _linked(first, spreads, full, percent)
+             .select("a", "b").distinct())
+    first = stored(_suffix_filter(first, spreads, percent).groupBy("a").agg(F.min("b").alias("b")), "pairs")
+    links = _linked(first, docs, nodes, n, percent)
 
     # Of the nodes that share a shingle, those outside its largest component may still connect to others.
     labels = components(links).withColumnRenamed("node", "set_id")
@@ -208,7 +214,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             .where("a_component != b_component AND (a > b OR b_component = largest)").where(_can_link(percent))
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
-    links = links.unionByName(_linked(rest, spreads, full, percent))
+    rest = stored(_suffix_filter(rest, spreads, percent), "pairs")
+    links = links.unionByName(_linked(rest, docs, nodes, n, percent))
 
     labels = components(links).withColumnRenamed("node", "set_id")
     names = nodes.join(labels, "set_id")
