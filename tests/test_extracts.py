@@ -6,7 +6,7 @@ import pytest
 
 from frames import T0, table, versions
 
-from wavemark.operators.audit import id_list
+from wavemark.operators.audit import joined_ids
 from wavemark.plans import entities as E
 from wavemark.settings import FLOOR
 
@@ -22,7 +22,7 @@ def test_positions_rank_per_segment_with_nulls_last(spark, max_group_rows):
     assert got == [(1, a, 2, 1), (2, a, 1, 2), (2, b, 1, 1), (3, a, 3, 3), (4, None, 1, 1)]
     batch = E.version_extract(src, FLOOR)
     assert batch.count() == 5
-    assert id_list(batch, "id_version").first()["ids"] == "1, 2, 2, 3, 4"
+    assert batch.agg(joined_ids("id_version")).first()[0] == "1, 2, 2, 3, 4"
     stored = {r.id_version: (r.position_row, r.position_column)
               for r in E.version_collapse(batch).collect()}
     assert stored == {1: (2, 1), 2: (1, 2), 3: (3, 3), 4: (1, 1)}
@@ -74,4 +74,20 @@ def test_treatment_repeats_collapse_and_ids_sort_numerically(spark):
         {"id": 10, "treatment_id": 1, "created_at": T0}])
     batch = E.treatment_extract({"src_treatment": t}, FLOOR)
     assert batch.count() == 2
-    assert id_list(batch, "id").first()["ids"] == "9, 10"
+    assert batch.agg(joined_ids("id")).first()[0] == "9, 10"
+
+
+def test_links_take_every_version_of_their_tactic_and_module(spark):
+    created = datetime(2024, 1, 1)
+    sources = {
+        "src_link": table(spark, "src_link", [
+            {"id": 1, "tactic_id": 5, "module_id": 7, "original_url": "shop.example/a/b", "final_url": "f",
+             "linked_text": "go", "bit_type_name": "t", "outdated_flag": False, "created_ts": created},
+            {"id": 2, "tactic_id": 5, "module_id": 7, "outdated_flag": True, "created_ts": created},
+            {"id": 3, "tactic_id": 5, "module_id": 8, "outdated_flag": False, "created_ts": created}]),
+        "src_version": table(spark, "src_version", [
+            {"id": 10, "tactic_id": 5, "module_id": 7}, {"id": 11, "tactic_id": 5, "module_id": 7},
+            {"id": 12, "tactic_id": 6, "module_id": 7}])}
+    got = sorted(tuple(r) for r in E.link_extract(sources, datetime(2000, 1, 1)).select(
+        "id_link", "id_version", "domain", "base_url", "final_url", "cta_text", "link_type", "modified_ts").collect())
+    assert got == [(1, v, "shop.example", "shop.example/a/b", "f", "go", "t", created) for v in (10, 11)]

@@ -8,7 +8,7 @@ from frames import T0, table
 from wavemark.plans.cleanse import cleanse
 from wavemark.plans.refresh import refresh_table, refresh_tables
 from wavemark.sources.schemas import WAREHOUSE_SCHEMAS
-from wavemark.sources.warehouse import SNAPSHOT, Entry, Warehouse
+from wavemark.sources.warehouse import SNAPSHOT, Entry, Warehouse, WriteConflict
 
 
 class Stop(RuntimeError):
@@ -172,14 +172,45 @@ def test_compact_keeps_rows_and_leaves_one_folder(spark, scratch):
     assert wh.update_log().count() == 3
 
 
-def test_large_batch_lists_ids_in_side_table(spark, scratch):
+def test_ids_of_a_load_are_joined_from_sorted_pieces(spark, scratch):
     wh = Warehouse(spark, scratch)
-    src = {"src_campaign": table(spark, "src_campaign", [
-        {"id": i, "created_dt": T0} for i in (3, 1, 2)])}
-    refresh_table(wh, src, "campaign", start=datetime(2024, 2, 1), inline_ids=2)
-    log = wh.update_log().collect()
-    assert log[0]["count"] == 3 and log[0]["ids"] is None
-    assert sorted(r.id for r in wh.update_log_ids().collect()) == [1, 2, 3]
+    ids = spark.createDataFrame([("a", i % 40) for i in range(60)] + [("b", 7)], "load string, id long")
+    wh.write_ids(ids, per_piece=7)
+    wh.append_log(spark.sql("SELECT 'link' AS table, TIMESTAMP_NTZ'2024-01-01' AS ingest_start_ts, "
+                            "TIMESTAMP_NTZ'2024-01-01' AS ingest_end_ts, 'upsert' AS type, 60L AS count, "
+                            "CAST(NULL AS STRING) AS ids, 'a' AS load"))
+    assert wh.update_log().first()["ids"] == ", ".join(str(i) for i in sorted(i % 40 for i in range(60)))
+
+
+def test_failed_attempt_with_an_early_start_keeps_committed_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = [{"id": i, "treatment_id": 1, "pv_id": 5, "created_at": T0} for i in range(5)]
+    refresh_table(wh, {"src_treatment": table(spark, "src_treatment", rows)}, "treatment", start=datetime(1999, 1, 1))
+
+    def stop(_, step):
+        if step == "data_written":
+            raise Stop("stopped")
+
+    with pytest.raises(Stop):
+        refresh_table(wh, {"src_treatment": table(spark, "src_treatment", rows[:2])}, "treatment",
+                      start=datetime(1998, 1, 1), hook=stop)
+    assert wh.read("treatment").count() == 5 and wh.update_log().count() == 1
+
+
+def test_second_writer_keeps_the_first_ones_commits(spark, scratch):
+    one, two = Warehouse(spark, scratch), Warehouse(spark, scratch)
+    assert one.read("campaign").count() == two.read("campaign").count() == 0
+    campaigns = {"src_campaign": table(spark, "src_campaign", [{"id": 1, "created_dt": T0}])}
+    refresh_table(one, campaigns, "campaign", start=datetime(2024, 2, 1))
+    refresh_table(two, {"src_offer": table(spark, "src_offer", [{"id": 2, "created_dt": T0}])}, "offer",
+                  start=datetime(2024, 2, 1))
+    late = Warehouse(spark, scratch)
+    assert late.read("campaign").count() == 1 and late.read("offer").count() == 1 and late.update_log().count() == 2
+    refresh_table(late, {"src_offer": table(spark, "src_offer", [{"id": 3, "created_dt": datetime(2024, 3, 1)}])},
+                  "offer", start=datetime(2024, 4, 1))
+    with pytest.raises(WriteConflict):  # the second writer has not seen the third one's offer
+        refresh_table(two, {"src_offer": table(spark, "src_offer", [{"id": 4, "created_dt": datetime(2024, 3, 1)}])},
+                      "offer", start=datetime(2024, 4, 1))
 
 
 def test_monthly_backfill_logs_each_nonempty_month(spark, scratch, data_dir):
@@ -191,11 +222,9 @@ def test_monthly_backfill_logs_each_nonempty_month(spark, scratch, data_dir):
 
     src = Sources(spark, f"{data_dir}/sf0.001")
     wh = Warehouse(spark, scratch)
-    results = monthly_version_backfill(wh, src, (2022, 1), (2026, 12), inline_ids=10)
+    results = monthly_version_backfill(wh, src, (2022, 1), (2026, 12))
     log = wh.update_log().collect()
-    assert len(log) == len(results) and all(r["ids"] is None or r["count"] <= 10 for r in log)
-    assert sum(r["count"] for r in log) == wh.update_log_ids().count() + sum(
-        r["count"] for r in log if r["ids"] is not None)
+    assert len(log) == len(results) and all(r["count"] == len(r["ids"].split(", ")) for r in log)
     bounded = E.version_rows(src, datetime(2000, 1, 1), datetime(2027, 1, 1))
     assert sum(r["count"] for r in log) == bounded.count()
     assert wh.read("version").count() == bounded.select("id_version").distinct().count()

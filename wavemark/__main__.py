@@ -49,12 +49,13 @@ def main(argv: list[str] | None = None) -> int:
     from wavemark.plans.backfill import monthly_version_backfill
     from wavemark.plans.cleanse import cleanse
     from wavemark.plans.refresh import RefreshFailed, refresh_tables, run_refresh
-    from wavemark.session import checkpoint_root
+    from wavemark.session import apply_recommended, checkpoint_root
     from wavemark.sources.files import Sources
     from wavemark.sources.warehouse import Warehouse
 
     spark = SparkSession.builder.appName(f"wavemark-{args.command}").getOrCreate()
     checkpoint_root(spark)
+    apply_recommended(spark)
     sources = Sources(spark, args.sources)
     warehouse = Warehouse(spark, args.warehouse)
     if args.command == "refresh":

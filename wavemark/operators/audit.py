@@ -9,53 +9,34 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavemark import settings
 from wavemark.functions.columns import timestamp_literal
 
 
-def id_list(batch: DataFrame, id_column: str) -> DataFrame:
-    """One row, one column ``ids``: the ids as sorted decimal text.
-
-    Sorted as numbers before the cast, so 9 precedes 10. Repeats are kept.
-    """
+def joined_ids(id_column: str) -> Column:
+    """Aggregate: the ids as decimal text, sorted as numbers (9 before 10), repeats kept."""
     ids = F.sort_array(F.collect_list(F.col(id_column)))
-    return batch.agg(
-        F.array_join(F.transform(ids, lambda x: x.cast("string")), settings.IDS_SEPARATOR)
-        .alias("ids"))
+    return F.array_join(F.transform(ids, lambda x: x.cast("string")), settings.IDS_SEPARATOR)
 
 
-def audit_row(batch: DataFrame, table: str, id_column: str, start: datetime,
-              end: datetime, count: int,
-              inline_limit: int = settings.INLINE_IDS_LIMIT) -> DataFrame:
+def audit_row(spark: SparkSession, table: str, start: datetime, end: datetime, count: int,
+              load: str) -> DataFrame:
     """The update_log row of one load.
 
-    ``count`` is the batch size already measured during the data write. Up to
-    ``inline_limit`` ids are listed inline; a larger batch gets ``ids`` NULL
-    here and its ids go to the ``update_log_ids`` side table (see
-    :func:`id_rows`), so no single task gathers an unbounded list.
+    ``count`` is the batch size already measured during the data write;
+    ``load`` names the id pieces written for it.
     """
-    if count <= inline_limit:
-        ids = id_list(batch, id_column).select("ids")
-    else:
-        ids = batch.sparkSession.range(1).select(F.lit(None).cast("string").alias("ids"))
-    return ids.select(
+    return spark.range(1).select(
         F.lit(table).alias("table"),
         timestamp_literal(start).alias("ingest_start_ts"),
         timestamp_literal(end).alias("ingest_end_ts"),
         F.lit(settings.LOG_TYPE).alias("type"),
         F.lit(count).cast("long").alias("count"),
-        "ids")
-
-
-def id_rows(batch: DataFrame, table: str, id_column: str, start: datetime) -> DataFrame:
-    """One row per batch id, for the ``update_log_ids`` side table."""
-    return batch.select(
-        F.lit(table).alias("table"),
-        timestamp_literal(start).alias("ingest_start_ts"),
-        F.col(id_column).cast("long").alias("id"))
+        F.lit(None).cast("string").alias("ids"),
+        F.lit(load).alias("load"))
 
 
 def load_history(log: DataFrame, floor: datetime) -> DataFrame:

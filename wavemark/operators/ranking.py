@@ -96,12 +96,6 @@ def ranks_in_group(df: DataFrame, group: str | Sequence[str], orders: Mapping[st
           for name in orders])
 
 
-def rank_in_group(df: DataFrame, group: str | Sequence[str], order: str, tiebreak: str, name: str,
-                  block_bits: int = 16) -> DataFrame:
-    """:func:`ranks_in_group` for a single ordering."""
-    return ranks_in_group(df, group, {name: order}, tiebreak, block_bits)
-
-
 def plain_rank_in_group(df: DataFrame, group: str | Sequence[str], order: str, tiebreak: str,
                         name: str) -> DataFrame:
     """The same numbers with one window per group: right for any input, but a

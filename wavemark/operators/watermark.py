@@ -31,10 +31,3 @@ def watermarks(log: DataFrame, tables: Iterable[str], floor: datetime = FLOOR) -
               .agg(F.max("ingest_start_ts").alias("latest")))
     return (wanted.join(latest, "table", "left")
             .select("table", F.coalesce("latest", timestamp_literal(floor)).alias("watermark")))
-
-
-def watermark_for(log: DataFrame, table: str, floor: datetime = FLOOR) -> datetime:
-    """The watermark of one table as a Python value, for use as a scan filter."""
-    row = log.filter(F.col("table") == table).agg(F.max("ingest_start_ts").alias("w")).first()
-    value = row["w"] if row is not None else None
-    return floor if value is None else value

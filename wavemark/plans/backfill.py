@@ -59,8 +59,7 @@ def _bound(run: Column) -> Column:
 
 def monthly_version_backfill(warehouse: Warehouse, sources: Mapping[str, DataFrame],
                              first: tuple[int, int], last: tuple[int, int],
-                             clock: Callable[[], datetime] = utc_now,
-                             inline_ids: int = settings.INLINE_IDS_LIMIT) -> list[LoadResult]:
+                             clock: Callable[[], datetime] = utc_now) -> list[LoadResult]:
     """Backfill the version table for months ``first`` to ``last`` (year, month)."""
     table = "version"
     since = warehouse.watermark(table, settings.FLOOR)
@@ -68,10 +67,10 @@ def monthly_version_backfill(warehouse: Warehouse, sources: Mapping[str, DataFra
     if not bounds:
         return []
     run = _run_of(F.coalesce("update_dt", "created_dt"), bounds[0])
-    pre = warehouse.batch_path(table, since) + "-backfill-pre"
+    attempt = warehouse.batch_path(table, since)
     rows = E.version_rows(sources, since, bounds[-1], batch=run,
-                          materialize=lambda df: warehouse.materialize(df, pre))
-    staged = warehouse.materialize(rows, warehouse.batch_path(table, since) + "-backfill")
+                          materialize=lambda df: warehouse.materialize(df, attempt + "-pre"))
+    staged = warehouse.materialize(rows, attempt)
     counts = {r["batch"]: r["n"] for r in
               staged.groupBy("batch").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
@@ -80,27 +79,18 @@ def monthly_version_backfill(warehouse: Warehouse, sources: Mapping[str, DataFra
     new = upsert(warehouse.read(table), E.version_collapse(batch), "id_version")
     path = warehouse.new_snapshot_path(table)
     total = warehouse.write(new, path)
-    large = [k for k, n in counts.items() if n > inline_ids]
-    if large:
-        big = staged.filter(F.col("batch").isin(large))
-        warehouse.write_ids(big.select(
-            F.lit(table).alias("table"), _bound(F.col("batch")).alias("ingest_start_ts"),
-            F.col("id_version").cast("long").alias("id")), table, since)
+    load = F.concat(F.lit(attempt.rsplit("/", 1)[-1] + "-"), F.col("batch").cast("string"))
+    warehouse.write_ids(staged.select(load.alias("load"), F.col("id_version").alias("id")))
     end = clock()
-    ids = F.sort_array(F.collect_list("id_version"))
-    small = staged.filter(~F.col("batch").isin(large)) if large else staged
-    listed = small.groupBy("batch").agg(
-        F.array_join(F.transform(ids, lambda x: x.cast("string")), settings.IDS_SEPARATOR)
-        .alias("ids"))
-    per_run = (staged.groupBy("batch").agg(F.count(F.lit(1)).alias("count"))
-               .join(listed, "batch", "left"))
+    per_run = staged.groupBy("batch").agg(F.count(F.lit(1)).alias("count"))
     log_rows = per_run.select(
         F.lit(table).alias("table"),
         _bound(F.col("batch")).alias("ingest_start_ts"),
         F.greatest(timestamp_literal(end), _bound(F.col("batch"))).alias("ingest_end_ts"),
         F.lit(settings.LOG_TYPE).alias("type"),
         F.col("count").cast("long").alias("count"),
-        "ids")
+        F.lit(None).cast("string").alias("ids"),
+        load.alias("load"))
     warehouse.commit([Entry(table, SNAPSHOT, path, total)], log_rows)
     results = []
     for k in sorted(counts):

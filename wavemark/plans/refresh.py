@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavemark import settings
-from wavemark.operators.audit import audit_row, id_rows
+from wavemark.operators.audit import audit_row
 from wavemark.operators.merge import upsert
 from wavemark.plans import entities as E
 from wavemark.sources.schemas import ID_COLUMNS, KEYS
@@ -86,8 +86,7 @@ class RefreshFailed(RuntimeError):
 
 def refresh_table(warehouse: Warehouse, sources: Mapping[str, DataFrame], table: str,
                   start: datetime | None = None, until: datetime | None = None,
-                  clock: Callable[[], datetime] = utc_now, hook: Hook = _no_hook,
-                  inline_ids: int = settings.INLINE_IDS_LIMIT) -> LoadResult:
+                  clock: Callable[[], datetime] = utc_now, hook: Hook = _no_hook) -> LoadResult:
     """Load one table incrementally and commit it with its audit row.
 
     ``start`` is the run's start stamp (read from ``clock`` when omitted),
@@ -99,14 +98,14 @@ def refresh_table(warehouse: Warehouse, sources: Mapping[str, DataFrame], table:
     start = clock() if start is None else start
     since = warehouse.watermark(table, settings.FLOOR)
     hook(table, "start")
+    staged_path = warehouse.batch_path(table, since)
     if spec.materializes:
-        pre = warehouse.batch_path(table, since) + "-pre"
+        pre = staged_path + "-pre"
         batch = spec.extract(sources, since, until,
                              materialize=lambda df: warehouse.materialize(df, pre))
     else:
         batch = spec.extract(sources, since, until)
     key = spec.key
-    staged_path = warehouse.batch_path(table, since)
     n = warehouse.write(batch, staged_path)
     if n == 0:
         return LoadResult(table, "empty", 0, since)
@@ -120,11 +119,9 @@ def refresh_table(warehouse: Warehouse, sources: Mapping[str, DataFrame], table:
         entry = Entry(table, SNAPSHOT, snap, total)
     else:
         entry = Entry(table, BATCH, staged_path, n)
-    id_column = ID_COLUMNS[table]
-    if n > inline_ids:
-        warehouse.write_ids(id_rows(staged, table, id_column, start), table, since)
-    end = max(start, clock())
-    log_row = audit_row(staged, table, id_column, start, end, n, inline_ids)
+    load = staged_path.rsplit("/", 1)[-1]
+    warehouse.write_ids(staged.select(F.lit(load).alias("load"), F.col(ID_COLUMNS[table]).alias("id")))
+    log_row = audit_row(warehouse.spark, table, start, max(start, clock()), n, load)
     hook(table, "data_written")
     warehouse.commit([entry], log_row)
     hook(table, "logged")

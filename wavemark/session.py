@@ -38,10 +38,14 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended(spark: SparkSession) -> None:
-    """Set :data:`RECOMMENDED_CONF` on a session (the state store provider only
-    takes effect for streaming queries started afterwards)."""
+    """Set :data:`RECOMMENDED_CONF` on a session, except what it was started with.
+
+    The state store provider only takes effect for streaming queries started afterwards.
+    """
+    given = dict(spark.sparkContext.getConf().getAll())
     for k, v in RECOMMENDED_CONF.items():
-        spark.conf.set(k, v)
+        if k not in given:
+            spark.conf.set(k, v)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

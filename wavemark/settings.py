@@ -44,10 +44,6 @@ LOG_TYPE = "upsert"
 # Separator of the id list in an audit row.
 IDS_SEPARATOR = ", "
 
-# Largest batch whose ids are kept inline in the audit row; larger batches
-# list their ids, one row each, in the update_log_ids side table.
-INLINE_IDS_LIMIT = 2_000_000
-
 # Most rows one task ranks with a plain window; larger groups (for instance
 # the versions in no segment) are ranked in blocks of consecutive ids.
 WINDOW_GROUP_ROWS = 1_000_000

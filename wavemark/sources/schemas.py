@@ -93,7 +93,7 @@ UPDATE_LOG_SCHEMA = _struct(
     ("count", _L), ("ids", _S))
 
 # Side table holding the ids of batches too large to list inline.
-UPDATE_LOG_IDS_SCHEMA = _struct(("table", _S), ("ingest_start_ts", _TS), ("id", _L))
+LOADED_IDS_SCHEMA = _struct(("load", _S), ("piece", _L), ("ids", _S))
 
 # Key of each upserted table; appended tables have none.
 KEYS: dict[str, str | None] = {

@@ -5,16 +5,20 @@ reads destroys it. So every write goes to a new directory and becomes visible
 only through a row of the commit table ``_commits``:
 
 * an upsert or a cleanse writes a full **snapshot** of the table;
-* an append commits the **batch** folder of its load, keyed by the load's
-  input watermark, so a retried load overwrites its own failed attempt
-  instead of adding a second copy;
+* an append commits the **batch** folder of its load. Every attempt writes a
+  folder of its own, so no attempt can touch rows that are committed;
 * a table's state is its latest snapshot plus the batches committed after it.
 
 A load's commit also carries its audit row (table, run start and end, type,
-count, ids) in the same file; :meth:`Warehouse.update_log` is the view of
-those rows, so the data becoming visible and the watermark advancing are one
-write. A cleanse commits its six snapshots in one commit with no audit row,
-so it stays out of the update log. One writer at a time is assumed.
+count) in the same file; :meth:`Warehouse.update_log` is the view of those
+rows, so the data becoming visible and the watermark advancing are one write.
+The ids of a load are written before, as pieces of text for ranges of ids, and
+joined only when the log's ``ids`` are read. A cleanse commits its six snapshots
+in one commit with no audit row, so it stays out of the update log.
+
+Commits are never overwritten. A writer that finds its number taken reads what
+others committed and takes the next one, or fails with :class:`WriteConflict` if
+another writer changed the same table meanwhile.
 
 The commit table is tiny (one row per load), one folder per commit so that a
 commit is a single job writing a single file; its metadata columns are read
@@ -33,8 +37,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wavemark.operators.audit import joined_ids
+from wavemark.settings import IDS_SEPARATOR
 from wavemark.sources.schemas import (
-    UPDATE_LOG_IDS_SCHEMA,
+    LOADED_IDS_SCHEMA,
     UPDATE_LOG_SCHEMA,
     WAREHOUSE_SCHEMAS,
 )
@@ -45,7 +51,11 @@ COMMIT_SCHEMA = T.StructType(
      T.StructField("kind", T.StringType(), True),
      T.StructField("path", T.StringType(), True),
      T.StructField("rows", T.LongType(), True)]
-    + [T.StructField(f"log_{f.name}", f.dataType, True) for f in UPDATE_LOG_SCHEMA.fields])
+    + [T.StructField(f"log_{f.name}", f.dataType, True) for f in UPDATE_LOG_SCHEMA.fields]
+    + [T.StructField("log_load", T.StringType(), True)])
+
+# Ids in one piece of a load's id text.
+IDS_PER_PIECE = 100_000
 
 SNAPSHOT = "snapshot"
 BATCH = "batch"
@@ -65,6 +75,14 @@ class Entry:
     rows: int | None
 
 
+class WriteConflict(RuntimeError):
+    """Another writer committed a change of the same table since it was read."""
+
+
+def _is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class Warehouse:
     """The warehouse tables under one root folder (any Hadoop file system)."""
 
@@ -82,14 +100,12 @@ class Warehouse:
         return "/".join([self.root, *parts])
 
     def batch_path(self, table: str, watermark: datetime) -> str:
-        """Where the batch a load reads from ``watermark`` is materialized.
+        """A new folder for one attempt to load the changes since ``watermark``.
 
-        An appended batch is committed in place; a retry of the same load
-        writes the same folder, replacing its failed attempt. Batches live
-        outside the table folders, so an empty or uncommitted batch never
-        touches a table.
+        An appended batch is committed in place. Batches live outside the
+        table folders, so an empty or uncommitted batch never touches a table.
         """
-        return self.path("_batches", table, f"w{_tag(watermark)}")
+        return self.path("_batches", table, f"w{_tag(watermark)}-{uuid.uuid4().hex}")
 
     def new_snapshot_path(self, table: str) -> str:
         return self.path(table, f"snapshot-{uuid.uuid4().hex}")
@@ -100,7 +116,9 @@ class Warehouse:
         try:
             return (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                     .parquet(self.path("_commits")))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     _META = ("seq", "table_name", "kind", "path", "rows", "log_table", "log_ingest_start_ts")
@@ -125,19 +143,32 @@ class Warehouse:
     def commit(self, entries: list[Entry], log_rows: DataFrame | None = None) -> int:
         """Make ``entries`` and ``log_rows`` (update_log rows) visible in one
         write of one file. Returns the commit sequence number."""
-        self._metadata()
+        known = {m[0] for m in self._metadata()}
+        changed = {e.table for e in entries}
         with self._lock:
-            seq = 1 + max((m[0] for m in self._meta), default=-1)
-            rows = self.spark.createDataFrame(
-                [(seq, e.table, e.kind, e.path, e.rows) + (None,) * len(UPDATE_LOG_SCHEMA.fields)
-                 for e in entries], COMMIT_SCHEMA)
-            if log_rows is not None:
-                rows = rows.unionByName(self._log_only(log_rows, seq))
-            written = self.path("_commits", f"seq-{seq:012d}")
-            rows.coalesce(1).write.mode("overwrite").parquet(written)
-            fresh = self.spark.read.schema(COMMIT_SCHEMA).parquet(written)
-            self._meta.extend(tuple(r) for r in fresh.select(*self._META).collect())
-        return seq
+            while True:
+                seq = 1 + max((m[0] for m in self._meta), default=-1)
+                rows = self.spark.createDataFrame(
+                    [(seq, e.table, e.kind, e.path, e.rows) + (None,) * (len(UPDATE_LOG_SCHEMA.fields) + 1)
+                     for e in entries], COMMIT_SCHEMA)
+                if log_rows is not None:
+                    rows = rows.unionByName(self._log_only(log_rows, seq))
+                written = self.path("_commits", f"seq-{seq:012d}")
+                try:
+                    rows.coalesce(1).write.mode("errorifexists").parquet(written)
+                except AnalysisException as error:
+                    if error.getCondition() != "PATH_ALREADY_EXISTS":
+                        raise
+                    self._meta = [tuple(r) for r in self._read_commits().select(*self._META).collect()]
+                    others = {m[1] for m in self._meta if m[0] not in known and m[3] is not None}
+                    if changed & others:
+                        raise WriteConflict(f"changed by another writer: {', '.join(sorted(changed & others))}")
+                    if all(m[0] < seq for m in self._meta):
+                        raise  # the folder holds no finished commit
+                    continue
+                fresh = self.spark.read.schema(COMMIT_SCHEMA).parquet(written)
+                self._meta.extend(tuple(r) for r in fresh.select(*self._META).collect())
+                return seq
 
     @staticmethod
     def _log_only(log_rows: DataFrame, seq: int) -> DataFrame:
@@ -146,7 +177,8 @@ class Warehouse:
             F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("path"),
             F.lit(None).cast("long").alias("rows"),
             *[F.col(c).cast(t.dataType).alias(f"log_{c}")
-              for c, t in zip(UPDATE_LOG_SCHEMA.fieldNames(), UPDATE_LOG_SCHEMA.fields)])
+              for c, t in zip(UPDATE_LOG_SCHEMA.fieldNames(), UPDATE_LOG_SCHEMA.fields)],
+            (F.col("load") if "load" in log_rows.columns else F.lit(None)).cast("string").alias("log_load"))
 
     def append_log(self, log_rows: DataFrame) -> None:
         """Record update_log rows with no data change, e.g. to import the log
@@ -156,22 +188,30 @@ class Warehouse:
     # ---------------------------------------------------------------- reads
 
     def update_log(self) -> DataFrame:
-        """The update log: one row per logged load, in the six log columns."""
-        c = self._read_commits().filter(F.col("log_table").isNotNull())
-        return c.select(*[F.col(f"log_{n}").alias(n) for n in UPDATE_LOG_SCHEMA.fieldNames()])
-
-    def update_log_ids(self) -> DataFrame:
-        """Ids of logged loads too large to list inline in their log row.
+        """The update log: one row per logged load, in the six log columns.
 
-        Ids written by a load that was never committed are not shown.
+        ``ids`` is put together from the load's pieces here, so only a reader
+        that asks for it holds the whole text of a load.
         """
+        log = self._read_commits().filter(F.col("log_table").isNotNull())
+        pieces = F.transform(F.array_sort(F.collect_list(F.struct("piece", "ids"))), lambda x: x["ids"])
+        texts = self._loaded_ids().groupBy(F.col("load").alias("log_load")).agg(
+            F.array_join(pieces, IDS_SEPARATOR).alias("_ids"))
+        log = log.join(texts, "log_load", "left").withColumn("log_ids", F.coalesce("log_ids", "_ids"))
+        return log.select(*[F.col(f"log_{n}").alias(n) for n in UPDATE_LOG_SCHEMA.fieldNames()])
+
+    def _loaded_ids(self) -> DataFrame:
         try:
-            ids = (self.spark.read.schema(UPDATE_LOG_IDS_SCHEMA)
-                   .option("recursiveFileLookup", "true").parquet(self.path("update_log_ids")))
-        except AnalysisException:
-            return self.spark.createDataFrame([], UPDATE_LOG_IDS_SCHEMA)
-        logged = self.update_log().select("table", "ingest_start_ts")
-        return ids.join(logged, ["table", "ingest_start_ts"], "left_semi")
+            return (self.spark.read.schema(LOADED_IDS_SCHEMA)
+                    .option("recursiveFileLookup", "true").parquet(self.path("_loaded_ids")))
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
+            return self.spark.createDataFrame([], LOADED_IDS_SCHEMA)
+
+    def committed_paths(self, table: str) -> set[str]:
+        """Every folder that was ever committed for the table."""
+        return {path for _, _, path, _ in self._entries(table)}
 
     def paths(self, table: str) -> list[str]:
         """Directories that make up the table now: latest snapshot, later batches."""
@@ -230,7 +270,13 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def write_ids(self, ids: DataFrame, table: str, watermark: datetime) -> None:
-        """Write the id rows of the load of ``table`` that read ``watermark``;
-        a retry of that load replaces them."""
-        ids.write.mode("overwrite").parquet(self.path("update_log_ids", table, f"w{_tag(watermark)}"))
+    def write_ids(self, ids: DataFrame, per_piece: int = IDS_PER_PIECE) -> None:
+        """Write the ids of loads (columns ``load``, ``id``) as sorted pieces of text.
+
+        Ids are ordered as numbers, repeats kept. Each piece holds ``per_piece``
+        ids at most, so a load of any size is written by many tasks.
+        """
+        number = F.floor(F.monotonically_increasing_id() / per_piece)
+        (ids.repartitionByRange("load", "id").sortWithinPartitions("load", "id").withColumn("piece", number)
+         .groupBy("load", "piece").agg(joined_ids("id").alias("ids"))
+         .write.parquet(self.path("_loaded_ids", uuid.uuid4().hex)))
