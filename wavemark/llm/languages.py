@@ -153,7 +153,10 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang",
 
 
 def identify(docs: DataFrame, model: Centroids, text: str = "text") -> DataFrame:
-    """Adds ``lang_pred``, ``score`` and ``rejected`` to each row, from its whole text."""
+    """Adds ``lang_pred``, ``score`` and ``rejected`` to each row, from its whole text.
+
+    They replace columns of the same names.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
@@ -162,5 +165,5 @@ def identify(docs: DataFrame, model: Centroids, text: str = "text") -> DataFrame
         found = [shared.value.predict(b.column("text")) for b in blocks(iter([batch]), size=_BLOCK)]
         return pa.concat_arrays([pa.RecordBatch.from_pandas(f, preserve_index=False).to_struct_array() for f in found])
 
-    return docs.withColumn("_found", predict(text)).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "_found.*")
+    rest = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
+    return docs.select(F.struct(*rest).alias("row"), predict(text).alias("found")).select("row.*", "found.*")

@@ -18,7 +18,8 @@ with each other, which finds every remaining connection.
 
 Defined cases: words are runs without white space, A-Z in lower case; a text
 with fewer words than ``n`` has its whole word sequence as one shingle; a null
-text, or one without words, links with nothing and is its own component.
+text, or one without words, links with nothing and is its own component; a row
+without ``doc_id`` only joins the group of its copies.
 """
 
 from __future__ import annotations

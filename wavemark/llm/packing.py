@@ -112,7 +112,7 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` (without gaps from 0) to each piece from :func:`cut`."""
     pieces = stored(pieces, "pieces")
     count = pieces.count()
-    tasks = max(pieces.rdd.getNumPartitions(), -(-count // TASK_ITEMS))
+    tasks = max(1, pieces.rdd.getNumPartitions(), -(-count // TASK_ITEMS))
     items = pieces.select(F.array(F.struct("*", F.lit(0).cast("long").alias("offset"))).alias("members"))
     sequences, level = [], 0
     while True:

@@ -170,11 +170,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Adds ``kept`` (the remaining bytes), ``n_removed`` and ``spans`` to each row.
 
     ``spans`` lists the removed runs as ``first`` byte and the one after the ``last``.
+    They replace columns of the same names, and ``text`` is left out.
     """
-    named = docs.withColumn("text_id", F.xxhash64(F.coalesce("text", F.lit("")), F.octet_length("text")))
-    starts = repeated_starts(named.select("doc_id", "text", "text_id"), length)
-    others = [c for c in docs.columns if c != "text"]
-    rows = named.join(starts, "text_id", "left").select(F.struct(*others).alias("row"), "text", "copies", "found")
+    others = [c for c in docs.columns if c not in ("text", "kept", "n_removed", "spans")]
+    named = docs.select(F.struct(*others).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"),
+                        "text", F.xxhash64(F.coalesce("text", F.lit("")), F.octet_length("text")).alias("text_id"))
+    starts = repeated_starts(named.drop("row"), length)
+    rows = named.join(starts, "text_id", "left").select("row", "text", "copies", "found")
     span = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -191,7 +191,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Adds ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to each row of ``docs``."""
+    """Adds ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to each row of ``docs``.
+
+    They replace columns of the same names, and ``text`` is left out.
+    """
     counts, texts = stored(word_counts(training), "words"), training.count()
     n_words, different = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     total = n_words + texts
@@ -219,7 +222,8 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                 pa.array(model.log10(*text_bytes(block.column("text"))))],
                 ["row", "n_tokens", "n_known", "logs", "rare", "score"])
 
-    names = [c for c in docs.columns if c != "text"]
+    names = [c for c in docs.columns
+             if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     rows = stored(docs.select(F.struct(*names).alias("row"), "text").mapInArrow(
         measure, f"row {docs.select(F.struct(*names).alias('row')).schema['row'].dataType.simpleString()}, "
                  "n_tokens long, n_known long, logs double, rare array<long>, score double")
