@@ -118,3 +118,15 @@ def test_lexicon_is_a_band_of_document_frequencies(spark):
     found = fingerprints.lexicon(docs, band=(0.5, 1.0))
     assert set(found) == set(fingerprints.terms(pa.array(["half odd"]))[1])
     assert docs.select(F.count("*")).first()[0] == 10
+
+
+def test_parity_bits_never_overstate_how_much_two_sets_differ():
+    random = np.random.default_rng(5)
+    for size in (0, 1, 7, 60, 700):
+        one = random.integers(0, 1 << 62, size).astype(np.uint64)
+        two = np.concatenate([one[: size * 9 // 10], random.integers(0, 1 << 62, 3 * size).astype(np.uint64)])
+        a, b = near_duplicates._parities(np.repeat([0, 1], [len(one), len(two)]), np.concatenate([one, two]),
+                                         np.array([len(one), len(two)]))
+        differ = len(set(one.tolist()) ^ set(two.tolist()))
+        assert near_duplicates.least_difference(a, b) == near_duplicates.least_difference(b, a) <= differ
+        assert near_duplicates.least_difference(a, a) == 0

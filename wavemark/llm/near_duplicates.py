@@ -8,7 +8,8 @@ compared with each other. Nodes are compared only if they can link:
   are in the corpus. Two nodes that link share a shingle among the first few.
 * *length and positional filters*: set sizes and the places of that shingle
   bound the overlap.
-* *suffix filter*: counts of each node's shingles by hash range bound it again.
+* *suffix filter*: each node has about one parity bit for each of its shingles. Bits that
+  differ bound from below how many shingles two sets do not share.
 
 What remains is verified once for each pair, on the full sets. A group of
 thousands of similar texts would still give millions of pairs that all say the
@@ -40,7 +41,6 @@ from wavemark.llm.storage import stored
 COUNTERS = 1 << 18
 # Marks that pick the texts to read again: 4 MB in all.
 MARKS = 1 << 25
-_RANGES = 16
 
 
 def shingle_frequencies(docs: DataFrame, n: int) -> np.ndarray:
@@ -68,8 +68,29 @@ def _set_ids(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.ndar
     return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
+def _parities(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each row, whether the number of its shingles at each of its bits is odd.
+
+    A row has as many bits as shingles, rounded up to a power of two, 8 at least.
+    """
+    widths = np.maximum(8, 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    ends = np.concatenate([[0], np.cumsum(widths)])
+    bits = ends[rows] + (hashes & (widths[rows] - 1).astype(np.uint64)).astype(np.int64)
+    data = np.packbits((np.bincount(bits, minlength=ends[-1]) & 1).astype(bool), bitorder="little").tobytes()
+    return [data[a:b] for a, b in zip(ends // 8, ends[1:] // 8)]
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """At least so many shingles are in only one of the two sets with these parities."""
+    short, long = sorted((a, b), key=len)
+    bits, rest = int.from_bytes(short, "little"), int.from_bytes(long, "little")
+    for width in (4 * len(long) >> k for k in range((len(long) // len(short)).bit_length() - 1)):
+        rest = rest >> width ^ rest & (1 << width) - 1  # folded to half its length
+    return (bits ^ rest).bit_count()
+
+
 def shingle_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """For each row ``doc_id``, ``n_shingles``, ``set_id``, the rare-first ``prefix``, and ``spread``."""
+    """For each row ``doc_id``, ``n_shingles``, ``set_id``, the rare-first ``prefix``, and ``parities``."""
     shared = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, n))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +98,7 @@ def shingle_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             rows, hashes = shingles(*text_bytes(block.column("text")), n)
             sizes = np.bincount(rows, minlength=block.num_rows)
             ids = _set_ids(rows, hashes, sizes)
-            spread = np.bincount(rows * _RANGES + (hashes >> np.uint64(60)).astype(np.int64),
-                                 minlength=block.num_rows * _RANGES).astype(np.int32)
+            parities = _parities(rows, hashes, sizes)
             frequency = shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
             for row in np.unique(rows[frequency > 0]):  # elsewhere the order by hash is the order
                 own = slice(*np.searchsorted(rows, (row, row + 1)))
@@ -90,11 +110,11 @@ def shingle_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             yield pa.record_batch([
                 block.column("doc_id").cast(pa.int64()), pa.array(sizes), pa.array(ids),
                 pa.ListArray.from_arrays(ends, hashes[place < length[rows]].view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(0, len(spread) + 1, _RANGES, dtype=np.int32), spread)],
-                ["doc_id", "n_shingles", "set_id", "prefix", "spread"])
+                pa.array(parities, pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "prefix", "parities"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_id long, prefix array<long>, spread array<int>")
+        describe, "doc_id long, n_shingles long, set_id long, prefix array<long>, parities binary")
 
 
 def _filter_of(ids: DataFrame) -> np.ndarray:
@@ -146,16 +166,23 @@ def _can_link(percent: int) -> Column:
             & ((100 + percent) * overlap >= percent * (F.col("a_n") + F.col("b_n"))))
 
 
-def _of(table: DataFrame, side: str, column: str) -> DataFrame:
-    return table.select(F.col("set_id").alias(side), F.col(column).alias(f"{side}_{column}"))
+def _of(table: DataFrame, side: str, *columns: str) -> DataFrame:
+    return table.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns))
 
 
-def _suffix_filter(pairs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets can overlap enough, range by range of their hashes."""
-    bound = F.aggregate(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    total = F.aggregate(F.concat("a_spread", "b_spread"), F.lit(0), lambda x, y: x + y)
-    return (pairs.join(_of(spreads, "a", "spread"), "a").join(_of(spreads, "b", "spread"), "b")
-            .where((100 + percent) * bound >= percent * total).select("a", "b"))
+def _suffix_filter(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets may differ in few enough shingles."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, total = (batch.column(c).to_pylist() for c in ("a_parities", "b_parities", "total"))
+            yield batch.select(["a", "b"]).filter(pa.array(
+                [(100 + percent) * least_difference(x, y) <= (100 - percent) * t for x, y, t in zip(a, b, total)],
+                pa.bool_()))
+
+    return (pairs.join(_of(parities, "a", "parities", "n_shingles"), "a")
+            .join(_of(parities, "b", "parities", "n_shingles"), "b")
+            .select("a", "b", "a_parities", "b_parities", (F.col("a_n_shingles") + F.col("b_n_shingles")).alias("total"))
+            .mapInArrow(near, "a long, b long"))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
@@ -189,8 +216,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
               .where("low != high").drop("high"))
     entries = stored(entries.join(groups, "shingle"), "entries")
     alive = entries.select("set_id").distinct()
-    spreads = stored(heads.join(alive, "set_id", "left_semi").select("set_id", "spread")
-                     .dropDuplicates(["set_id"]), "spreads")
+    parities = stored(heads.join(alive, "set_id", "left_semi").select("set_id", "n_shingles", "parities")
+                      .dropDuplicates(["set_id"]), "parities")
 
     def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
         return rows.select("shingle", F.col("set_id").alias(name), F.col("n").alias(f"{name}_n"),
@@ -199,7 +226,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     least = entries.where("set_id = low")
     first = (side(entries, "a").join(side(least, "b"), "shingle").where("a > b").where(_can_link(percent))
              .select("a", "b").distinct())
-    first = stored(_suffix_filter(first, spreads, percent).groupBy("a").agg(F.min("b").alias("b")), "pairs")
+    first = stored(_suffix_filter(first, parities, percent).groupBy("a").agg(F.min("b").alias("b")), "pairs")
     links = _linked(first, docs, nodes, n, percent)
 
     # Of the nodes that share a shingle, those outside its largest component may still connect to others.
@@ -215,7 +242,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             .where("a_component != b_component AND (a > b OR b_component = largest)").where(_can_link(percent))
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
-    rest = stored(_suffix_filter(rest, spreads, percent), "pairs")
+    rest = stored(_suffix_filter(rest, parities, percent), "pairs")
     links = links.unionByName(_linked(rest, docs, nodes, n, percent))
 
     labels = components(links).withColumnRenamed("node", "set_id")
