@@ -14,7 +14,7 @@ import pyarrow as pa
 
 # Rows are handled in blocks of about this many text bytes, which bounds memory
 # however long the texts of a batch are; a longer text is a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 _SPACES = b" \t\n\v\f\r"
 _BASE = 0x9E3779B97F4A7C13  # odd, and 3 modulo 8: powers differ in their low bits
