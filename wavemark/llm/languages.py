@@ -139,9 +139,13 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang",
     if found.empty:
         return Centroids(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32),
                          np.zeros(0, object), 0.0)
-    counts = np.stack([np.frombuffer(c, np.uint16) for c in found["counts"]]).astype(np.float32)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
-    vectors = _scaled(np.log1p(counts) * weights)
+    vectors = np.empty((len(found), DIMENSIONS), np.float32)  # changed in place: the largest table here
+    for row, counts in zip(vectors, found.pop("counts")):
+        row[:] = np.frombuffer(counts, np.uint16)
+    weights = np.log((1 + len(vectors)) / (1 + np.count_nonzero(vectors, axis=0))).astype(np.float32) + 0.1
+    np.log1p(vectors, out=vectors)
+    vectors *= weights
+    vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-9)[:, None]
     centres, names, own = [], [], []
     for name in sorted(found["lang"].unique()):
         mine = vectors[(found["lang"] == name).to_numpy()]
