@@ -29,6 +29,13 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert got.count() == docs.count() and near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_largest_component_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(shingle, component) for shingle in range(5) for component in range(4)]
+    found = [set(near_duplicates._largest_components(
+        spark.createDataFrame(some, "shingle long, component long").coalesce(1)).collect()) for some in (rows, rows[::-1])]
+    assert found[0] == found[1] == {(shingle, 3) for shingle in range(5)}
+
+
 def test_repeated_strings_equal_a_full_scan(docs, nothing):
     length = 250
     rows = [(r.text or "").encode() for r in docs.collect()]

@@ -202,6 +202,16 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent
                   .mapInArrow(verify, "a long, b long"), "links")
 
 
+def _largest_components(labelled: DataFrame) -> DataFrame:
+    """``shingle`` and its ``largest`` component, for shingles in several components.
+
+    Of equally large ones the greatest counts, so every evaluation finds the same.
+    """
+    return (labelled.groupBy("shingle", "component").agg(F.count("*").alias("size")).groupBy("shingle")
+            .agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("kinds"))
+            .where("kinds > 1").drop("kinds"))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -233,10 +243,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     labels = components(links).withColumnRenamed("node", "set_id")
     labelled = stored(entries.join(labels, "set_id", "left")
                       .withColumn("component", F.coalesce("component", "set_id")), "labelled")
-    most = (labelled.groupBy("shingle", "component").agg(F.count("*").alias("size")).groupBy("shingle")
-            .agg(F.max_by("component", "size").alias("largest"), F.count("*").alias("kinds"))
-            .where("kinds > 1").drop("kinds"))
-    open_lists = labelled.join(most, "shingle")
+    open_lists = labelled.join(_largest_components(labelled), "shingle")
     rest = (side(open_lists.where("component != largest"), "a", F.col("component").alias("a_component"))
             .join(side(open_lists, "b", F.col("component").alias("b_component"), "largest"), "shingle")
             .where("a_component != b_component AND (a > b OR b_component = largest)").where(_can_link(percent))
