@@ -97,6 +97,14 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert languages.identify(nothing, languages.train(nothing)).count() == 0
 
 
+def test_a_language_of_many_copies_is_learned(spark):
+    rows = [(f"abc cab {'abcde'[k % 5] * (k % 20 + 1)}", "aa") for k in range(4000)]
+    rows += [(f"xyz zyx {'vwxyz'[k % 5] * (k + 1)}", "bb") for k in range(20)]
+    model = languages.train(spark.createDataFrame(rows, "text string, lang string"), most=40)
+    assert set(model.languages) == {"aa", "bb"}
+    assert list(model.predict(pa.array(["abc cab", "xyz zyx"])).lang_pred) == ["aa", "bb"]
+
+
 def test_scores_of_words_and_bytes(docs, nothing):
     training = docs.where("doc_id % 2 = 0")
     counts = Counter()

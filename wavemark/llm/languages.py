@@ -120,7 +120,8 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang",
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(text).alias("text"), F.col(language).alias("lang"), F.xxhash64(text).alias("draw"))
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    # Copies are drawn together, so only different texts count towards the share to draw.
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct("draw").alias("n")).collect()}
     each = most // max(len(sizes), 1)
     part = F.lit(1.0)
     for name, n in sizes.items():
@@ -134,8 +135,8 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang",
                                    pa.array([np.minimum(c, 65535).astype(np.uint16).tobytes() for c in counts])],
                                   ["lang", "draw", "counts"])
 
-    found = (rows.where(drawn).mapInArrow(features, "lang string, draw long, counts binary")
-             .dropDuplicates(["draw"]).orderBy("draw").limit(most).toPandas())
+    found = (rows.where(drawn).dropDuplicates(["draw"]).mapInArrow(features, "lang string, draw long, counts binary")
+             .orderBy("draw").limit(most).toPandas())
     if found.empty:
         return Centroids(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32),
                          np.zeros(0, object), 0.0)
