@@ -121,13 +121,25 @@ def test_scores_of_words_and_bytes(docs, nothing):
 
 
 def test_byte_model_is_a_probability():
-    codes = scoring.Codes.of(np.arange(256))
-    model = scoring.ByteModel(codes, [np.random.default_rng(k).normal(size=scoring.SLOTS).astype(np.float32)
-                                      for k in range(3)])
-    every = np.repeat(np.arange(256, dtype=np.uint8), 1)
+    codes, random = scoring.Codes.of(np.arange(256)), np.random.default_rng(0)
+    every = np.arange(256, dtype=np.uint8)
+    grams = scoring._grams(every, np.arange(257))
+    keys = np.unique(scoring._keys(grams))
+    counts = scoring.Decisions.of(codes, keys, random.integers(0, 1 << 40, len(keys)))
+    model = scoring.ByteModel(codes, grams, counts.along(keys[scoring._dealt(keys, 3)[0]]), 3)
     assert math.isclose((10 ** model.log10(every, np.arange(257))).sum(), 1, rel_tol=1e-4)
 
 
+def test_other_training_texts_do_not_blur_a_known_one(spark):
+    random = np.random.default_rng(2)
+    known = "".join(random.choice(list("0123456789"), 2000))
+    others = ["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 100_000)) for _ in range(20)]
+    docs, few, many = (spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+                       for texts in ([known], [known] * 20, [known] * 20 + others))
+    alone, among = (scoring.score(docs, training).first().score for training in (few, many))
+    assert among > 1.5 * alone
+
+
 def test_lexicon_is_a_band_of_document_frequencies(spark):
     docs = spark.createDataFrame([(f"all {'half' if k % 2 else 'odd'} only{k}",) for k in range(10)], "text string")
     found = fingerprints.lexicon(docs, band=(0.5, 1.0))
