@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-import pytest
-
 from frames import T0, table, versions
 
 from wavemark.operators.audit import joined_ids
@@ -11,12 +9,11 @@ from wavemark.plans import entities as E
 from wavemark.settings import FLOOR
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 1_000_000])
-def test_positions_rank_per_segment_with_nulls_last(spark, max_group_rows):
+def test_positions_rank_per_segment_with_nulls_last(spark):
     a, b = 1, 2
     src = versions(spark, [(1, a), (2, a), (3, a), (2, b), (4, None)],
                    {1: (2, 1), 2: (1, 2), 3: None, 4: (5, 5)})
-    rows = E.version_rows(src, FLOOR, max_group_rows=max_group_rows, block_bits=1)
+    rows = E.version_batch(src, FLOOR).rows()
     got = sorted((r.id_version, r.audiencesegment_id, r.position_row, r.position_column)
                  for r in rows.collect())
     assert got == [(1, a, 2, 1), (2, a, 1, 2), (2, b, 1, 1), (3, a, 3, 3), (4, None, 1, 1)]

@@ -35,7 +35,7 @@ def test_survivors_and_removed_rows_give_back_each_table(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     wh, src = integrity.loaded(spark, folder, "laws")
     tables = {t: wh.read(t) for t in settings.TABLES}
-    sets = C.materialize_sets(wh, tables, src["allowlist"], wh.path("_sets"))
+    sets = C.materialize_sets(wh, tables, src["allowlist"])
     kept = C.survivor_frames(tables, sets)
     removed = C.removed_frame(tables, sets)
     for t in settings.TABLES:

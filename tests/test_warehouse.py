@@ -175,8 +175,7 @@ def test_compact_keeps_rows_and_leaves_one_folder(spark, scratch):
 def test_ids_of_a_load_are_joined_from_sorted_pieces(spark, scratch):
     wh = Warehouse(spark, scratch)
     ids = spark.createDataFrame([("a", i % 40) for i in range(60)] + [("b", 7)], "load string, id long")
-    wh.write_ids(ids, per_piece=7)
-    wh.append_log(spark.sql("SELECT 'link' AS table, TIMESTAMP_NTZ'2024-01-01' AS ingest_start_ts, "
+    wh.commit([wh.write_ids(ids, per_piece=7)], spark.sql("SELECT 'link' AS table, TIMESTAMP_NTZ'2024-01-01' AS ingest_start_ts, "
                             "TIMESTAMP_NTZ'2024-01-01' AS ingest_end_ts, 'upsert' AS type, 60L AS count, "
                             "CAST(NULL AS STRING) AS ids, 'a' AS load"))
     assert wh.update_log().first()["ids"] == ", ".join(str(i) for i in sorted(i % 40 for i in range(60)))
@@ -225,7 +224,7 @@ def test_monthly_backfill_logs_each_nonempty_month(spark, scratch, data_dir):
     results = monthly_version_backfill(wh, src, (2022, 1), (2026, 12))
     log = wh.update_log().collect()
     assert len(log) == len(results) and all(r["count"] == len(r["ids"].split(", ")) for r in log)
-    bounded = E.version_rows(src, datetime(2000, 1, 1), datetime(2027, 1, 1))
+    bounded = E.version_extract(src, datetime(2000, 1, 1), datetime(2027, 1, 1))
     assert sum(r["count"] for r in log) == bounded.count()
     assert wh.read("version").count() == bounded.select("id_version").distinct().count()
     assert wh.read("version").groupBy("id_version").count().filter(F.col("count") > 1).count() == 0
@@ -243,3 +242,83 @@ def test_command_line_load_then_cleanse(spark, scratch, data_dir, capsys):
     assert main(["cleanse", "--sources", folder, "--warehouse", scratch]) == 0
     out = capsys.readouterr().out
     assert "campaign ok" in out and "rows_after" in out
+
+
+def test_a_load_cannot_erase_what_another_writer_committed_meanwhile(spark, scratch):
+    ours, other = Warehouse(spark, scratch), Warehouse(spark, scratch)
+    refresh_table(ours, _campaigns(spark, [{"id": 1, "created_dt": T0}]), "campaign", start=datetime(2024, 2, 1))
+    later = datetime(2024, 3, 1)
+
+    def meanwhile(_, step):
+        if step == "data_written":
+            refresh_table(other, _campaigns(spark, [{"id": 2, "created_dt": later}]), "campaign", start=later)
+            # our next load learns of the other writer's commit
+            refresh_table(ours, {"src_offer": table(spark, "src_offer", [{"id": 9, "created_dt": T0}])}, "offer",
+                          start=later)
+
+    with pytest.raises(WriteConflict):
+        refresh_table(ours, _campaigns(spark, [{"id": 3, "created_dt": later}]), "campaign", start=later, hook=meanwhile)
+    assert sorted(r.id_campaign for r in Warehouse(spark, scratch).read("campaign").collect()) == [1, 2]
+
+
+def test_an_upsert_writes_only_its_batch_and_the_newest_change_wins(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = [{"id": i, "name": "first", "created_dt": T0} for i in range(50)]
+    refresh_table(wh, _campaigns(spark, rows), "campaign", start=datetime(2024, 2, 1))
+    for day, ids in ((2, (1, 2, 60)), (3, (2, 3))):
+        changed = [{"id": i, "name": f"day {day}", "created_dt": T0, "update_dt": datetime(2024, 2, day)} for i in ids]
+        refresh_table(wh, _campaigns(spark, changed), "campaign", start=datetime(2024, 2, day, 12))
+        assert spark.read.parquet(wh.paths("campaign")[-1]).count() == len(ids)
+    names = {r.id_campaign: r.campaign_name for r in wh.read("campaign").collect()}
+    assert (names[0], names[1], names[2], names[3], names[60]) == ("first", "day 2", "day 3", "day 3", "day 2")
+    assert len(names) == wh.rows("campaign") == 51
+    assert wh.compact("campaign") == 51 and len(wh.paths("campaign")) == 1
+
+
+def test_a_key_that_stands_twice_in_a_batch_is_stored_once(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = [{"id": 1, "name": "old", "created_dt": T0},
+            {"id": 1, "name": "new", "created_dt": T0, "update_dt": datetime(2024, 1, 20)}]
+    for order in (rows, rows[::-1]):
+        result = refresh_table(wh, _campaigns(spark, order), "campaign", start=datetime(2024, 1, 6))
+        assert result.batch_rows in (1, 2)
+        assert [r.campaign_name for r in wh.read("campaign").collect()] == ["new"]
+
+
+def test_added_columns_survive_loads_and_the_cleanse(spark, scratch):
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, scratch)
+    refresh_table(wh, _campaigns(spark, [{"id": 1, "created_dt": T0}, {"id": 2, "created_dt": T0}]), "campaign",
+                  start=datetime(2024, 2, 1))
+    noted = wh.read("campaign").withColumn("note", F.col("id_campaign").cast("string"))
+    wh.commit([wh.snapshot("campaign", noted, wh.state("campaign"))])
+    changed = [{"id": 2, "name": "x", "created_dt": T0, "update_dt": datetime(2024, 2, 2)},
+               {"id": 3, "created_dt": datetime(2024, 2, 2)}]
+    refresh_table(wh, _campaigns(spark, changed), "campaign", start=datetime(2024, 3, 1))
+    cleanse(wh, spark.createDataFrame([(2,), (3,)], "id_campaign long"))
+    rows = Warehouse(spark, scratch).read("campaign")
+    assert sorted((r.id_campaign, r.campaign_name, r.note) for r in rows.collect()) == [(2, "x", "2"), (3, None, None)]
+
+
+def test_cleanup_frees_replaced_rows_and_spares_running_loads(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for day in (1, 2):
+        rows = [{"id": i, "name": f"day {day}", "created_dt": datetime(2024, 1, day)} for i in range(day, 5)]
+        refresh_table(wh, _campaigns(spark, rows), "campaign", start=datetime(2024, 1, day, 12))
+    before = sorted(map(tuple, wh.read("campaign").collect()))
+    log = sorted(map(tuple, wh.update_log().collect()))
+    with wh.working():
+        running = wh.new_folder("campaign", "work")
+        spark.range(3).write.parquet(running)
+        report = {r.table: r for r in wh.cleanup().collect()}
+        assert report["campaign"].unused_files > 0 and spark.read.parquet(running).count() == 3
+    report = {r.table: r for r in wh.cleanup().collect()}
+    assert all(r.unused_files == 0 and r.rows_before == r.rows_after for r in report.values())
+    assert report["campaign"].rows_after == 4 and report["update_log"].rows_after == 2
+    assert sorted(map(tuple, wh.read("campaign").collect())) == before
+    assert sorted(map(tuple, Warehouse(spark, scratch).update_log().collect())) == log
+    other = Warehouse(spark, scratch)
+    other.snapshot("campaign", other.read("campaign"))  # left by a failed attempt of another process
+    report = {r.table: r for r in wh.cleanup().collect()}
+    assert report["campaign"].unused_files > 0 and report["offer"].unused_files == 0

@@ -55,8 +55,8 @@ def version_collapse(spark: SparkSession, source_dir: str, since: datetime = FLO
 def version_positions(spark: SparkSession, source_dir: str, since: datetime = FLOOR,
                       excluded: Sequence[int] = settings.EXCLUDED_TACTICS) -> DataFrame:
     """In-batch positions of changed versions within each audience segment."""
-    rows = E.version_rows(Sources(spark, source_dir), since, None, excluded)
-    return rows.select("id_version", "audiencesegment_id", "position_row", "position_column")
+    batch = E.version_batch(Sources(spark, source_dir), since, None, excluded)
+    return batch.members.select("id_version", "audiencesegment_id", "position_row", "position_column")
 
 
 def version_exclusion(spark: SparkSession, source_dir: str,

@@ -42,6 +42,12 @@ def append(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.unionByName(batch.select(*target.columns))
 
 
+def newest(batch: DataFrame, key: str, changed: str = "modified_ts") -> DataFrame:
+    """One row per key: the one changed last. Ties go to the greatest row, so
+    the order in which rows are read does not matter."""
+    return collapse(batch, key, [changed, *[c for c in batch.columns if c not in (key, changed)]])
+
+
 def collapse(batch: DataFrame, key: str, greatest: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``greatest`` values, whole.
 

@@ -2,104 +2,49 @@
 
 ``row_number() OVER (PARTITION BY g ORDER BY v NULLS LAST, id)`` puts a whole
 group in one task, so a group holding a third of the rows holds a third of
-the work. Here each group is cut into blocks of at most ``2**block_bits``
-consecutive tiebreak values (per order value). Blocks sort the same way as
-their rows, so a row's number is its number inside its block plus the count
-of rows in the blocks before it. Blocks are ranked in parallel; only the
-per-block counts, one row per block, go through a per-group running sum and
-are joined back.
-
-The input is read once per ordering plus once for the block counts, so pass
-a materialized frame (a written table or a checkpoint) when it is expensive
-to compute.
+the work. Here all rows are range-partitioned by group, order value and
+tiebreak and sorted, so a large group spreads over many partitions. A row's
+number is its place among the rows of its group in its partition, plus the
+rows of that group in the partitions before. Only one row per group and
+partition goes through the running sum that gives the latter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def largest_group(df: DataFrame, groups: Sequence[str]) -> int:
-    """Row count of the largest group, from a grouped count with map-side
-    partial aggregation; only one number reaches the driver."""
-    row = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()
-    return int(row["m"] or 0) if row is not None else 0
-
-
-def ranks(df: DataFrame, group: str | Sequence[str], orders: Mapping[str, str], tiebreak: str,
-          max_group_rows: int, block_bits: int = 16) -> DataFrame:
-    """Row numbers per group, choosing the plan from the measured group sizes.
-
-    When no group holds more than ``max_group_rows`` rows, one window per
-    ordering ranks each group in one task; otherwise groups are ranked in
-    blocks (:func:`ranks_in_group`), so no task ranks more than
-    ``max(max_group_rows, 2**block_bits)`` rows either way. ``df`` is read
-    once more to measure, so pass a materialized frame.
-    """
-    groups = [group] if isinstance(group, str) else list(group)
-    # A batch no larger than the bound cannot hold a larger group; the count
-    # of a materialized frame is cheap, the grouped measurement a shuffle.
-    if df.count() <= max_group_rows or largest_group(df, groups) <= max_group_rows:
-        out = df
-        for name, order in orders.items():
-            out = plain_rank_in_group(out, groups, order, tiebreak, name)
-        return out
-    return ranks_in_group(df, groups, orders, tiebreak, block_bits)
-
-
-def ranks_in_group(df: DataFrame, group: str | Sequence[str], orders: Mapping[str, str],
-                   tiebreak: str, block_bits: int = 16) -> DataFrame:
+def ranks(df: DataFrame, groups: Sequence[str], orders: Mapping[str, str], tiebreak: Sequence[str],
+          materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add one column per ``orders`` item ``name -> order``: the 1-based row
-    number within ``group`` (one or more integer columns; NULL is a value of
-    its own), ordered by ``order`` ascending with NULL last, then
-    ``tiebreak`` ascending.
+    number within ``groups`` (NULL is a value of its own), ordered by ``order``
+    ascending with NULL last, then ``tiebreak`` ascending.
 
-    ``tiebreak`` must be non-NULL; rows sharing a tiebreak value within a
-    group must be otherwise identical for the numbers to be fully determined.
-    The numbers equal those of the plain window function.
+    Rows equal in groups, order and tiebreak get their numbers in any order.
+    ``materialize`` writes a frame once and reads it back: places in sorted
+    partitions must not be computed twice. ``df`` is read twice, once to find
+    the ranges, and every column is carried along, so pass narrow rows.
     """
-    groups = [group] if isinstance(group, str) else list(group)
-    gkeys = [k for i in range(len(groups)) for k in (f"_rk_g{i}n", f"_rk_g{i}v")]
-
-    def _sub_keys(name: str) -> list[str]:
-        return [*gkeys, f"_rk_{name}_on", f"_rk_{name}_ov", f"_rk_{name}_b"]
-
-    keyed = df.select(
-        "*",
-        *[c for i, g in enumerate(groups) for c in (
-            F.col(g).isNull().alias(f"_rk_g{i}n"),
-            F.coalesce(F.col(g).cast("long"), F.lit(0)).alias(f"_rk_g{i}v"))],
-        *[c for name, order in orders.items() for c in (
-            F.col(order).isNull().alias(f"_rk_{name}_on"),
-            F.coalesce(F.col(order).cast("long"), F.lit(0)).alias(f"_rk_{name}_ov"),
-            F.shiftright(F.col(tiebreak).cast("long"), block_bits).alias(f"_rk_{name}_b"))])
-    out = keyed
-    for name in orders:
-        sub = _sub_keys(name)
-        counts = keyed.groupBy(*sub).agg(F.count(F.lit(1)).alias("_rk_n"))
-        before = Window.partitionBy(*gkeys).orderBy(*sub[len(gkeys):]).rowsBetween(
-            Window.unboundedPreceding, -1)
-        offsets = counts.select(
-            *sub, F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias(f"_rk_{name}_before"))
-        # The join reuses the window's partitioning, so only the small
-        # offsets side moves (or is broadcast when measured small).
-        out = out.withColumn(
-            f"_rk_{name}_local",
-            F.row_number().over(Window.partitionBy(*sub).orderBy(F.col(tiebreak))))
-        out = out.join(offsets, sub, "inner")
-    return out.select(
-        *[F.col(c) for c in df.columns],
-        *[(F.col(f"_rk_{name}_before") + F.col(f"_rk_{name}_local")).cast("long").alias(name)
-          for name in orders])
-
-
-def plain_rank_in_group(df: DataFrame, group: str | Sequence[str], order: str, tiebreak: str,
-                        name: str) -> DataFrame:
-    """The same numbers with one window per group: right for any input, but a
-    large group is ranked by a single task."""
-    groups = [group] if isinstance(group, str) else list(group)
-    w = Window.partitionBy(*groups).orderBy(F.col(order).asc_nulls_last(), F.col(tiebreak).asc())
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
+    for name, order in orders.items():
+        df = _ranked(df, groups, order, tiebreak, name, materialize)
+    return df
+
+
+def _ranked(df: DataFrame, groups: Sequence[str], order: str, tiebreak: Sequence[str], name: str,
+            materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    keys = [*groups, F.col(order).asc_nulls_last(), *tiebreak]
+    place = F.monotonically_increasing_id()  # partition in the upper bits, row in the lower 33
+    rows = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                       .select("*", F.shiftright(place, 33).alias("_part"), place.alias("_place")))
+    runs = rows.groupBy(*groups, "_part").agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1
+    runs = runs.select(*[F.col(g).alias(f"_in_{g}") for g in groups], F.col("_part").alias("_run"),
+                       shift.alias("_shift"))
+    same = F.col("_part") == F.col("_run")
+    for g in groups:
+        same &= F.col(g).eqNullSafe(F.col(f"_in_{g}"))
+    return rows.join(runs, same).select(*df.columns, (F.col("_place") + F.col("_shift")).alias(name))

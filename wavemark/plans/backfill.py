@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from wavemark import settings
 from wavemark.functions.columns import timestamp_literal
-from wavemark.operators.merge import upsert
 from wavemark.plans import entities as E
 from wavemark.plans.refresh import LoadResult, utc_now
-from wavemark.sources.warehouse import SNAPSHOT, Entry, Warehouse
+from wavemark.sources.warehouse import Warehouse
 
 
 def month_starts(first: tuple[int, int], last: tuple[int, int]) -> list[datetime]:
@@ -62,37 +61,32 @@ def monthly_version_backfill(warehouse: Warehouse, sources: Mapping[str, DataFra
                              clock: Callable[[], datetime] = utc_now) -> list[LoadResult]:
     """Backfill the version table for months ``first`` to ``last`` (year, month)."""
     table = "version"
-    since = warehouse.watermark(table, settings.FLOOR)
-    bounds = [b for b in month_starts(first, last) if b > since]
-    if not bounds:
-        return []
-    run = _run_of(F.coalesce("update_dt", "created_dt"), bounds[0])
-    attempt = warehouse.batch_path(table, since)
-    rows = E.version_rows(sources, since, bounds[-1], batch=run,
-                          materialize=lambda df: warehouse.materialize(df, attempt + "-pre"))
-    staged = warehouse.materialize(rows, attempt)
-    counts = {r["batch"]: r["n"] for r in
-              staged.groupBy("batch").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
-        return []
-    batch = staged.select(*E.VERSION_COLUMNS)
-    new = upsert(warehouse.read(table), E.version_collapse(batch), "id_version")
-    path = warehouse.new_snapshot_path(table)
-    total = warehouse.write(new, path)
-    load = F.concat(F.lit(attempt.rsplit("/", 1)[-1] + "-"), F.col("batch").cast("string"))
-    warehouse.write_ids(staged.select(load.alias("load"), F.col("id_version").alias("id")))
-    end = clock()
-    per_run = staged.groupBy("batch").agg(F.count(F.lit(1)).alias("count"))
-    log_rows = per_run.select(
-        F.lit(table).alias("table"),
-        _bound(F.col("batch")).alias("ingest_start_ts"),
-        F.greatest(timestamp_literal(end), _bound(F.col("batch"))).alias("ingest_end_ts"),
-        F.lit(settings.LOG_TYPE).alias("type"),
-        F.col("count").cast("long").alias("count"),
-        F.lit(None).cast("string").alias("ids"),
-        load.alias("load"))
-    warehouse.commit([Entry(table, SNAPSHOT, path, total)], log_rows)
-    results = []
-    for k in sorted(counts):
-        results.append(LoadResult(table, "ok", int(counts[k]), since))
-    return results
+    with warehouse.working():
+        state = warehouse.state(table)
+        since = warehouse.watermark(table, settings.FLOOR)
+        bounds = [b for b in month_starts(first, last) if b > since]
+        if not bounds:
+            return []
+        versions = E.version_batch(
+            sources, since, bounds[-1], run=_run_of(F.coalesce("update_dt", "created_dt"), bounds[0]),
+            materialize=lambda df: warehouse.materialize(df, warehouse.new_folder(table, "work")))
+        attempt = warehouse.new_folder(table, "work")
+        members = warehouse.materialize(versions.members, attempt)
+        per_run = members.groupBy("run").agg(F.count("*").alias("count"))
+        counts = {r["run"]: r["count"] for r in per_run.collect()}
+        if not counts:
+            return []
+        # A version changes in one run only, so the runs' order does not matter to what is stored.
+        entry = warehouse.change(table, versions.stored(members), state)
+        load = F.concat(F.lit(attempt.rsplit("/", 1)[-1] + "-"), F.col("run").cast("string"))
+        ids = warehouse.write_ids(members.select(load.alias("load"), F.col("id_version").alias("id")))
+        log_rows = per_run.select(
+            F.lit(table).alias("table"),
+            _bound(F.col("run")).alias("ingest_start_ts"),
+            F.greatest(timestamp_literal(clock()), _bound(F.col("run"))).alias("ingest_end_ts"),
+            F.lit(settings.LOG_TYPE).alias("type"),
+            F.col("count"),
+            F.lit(None).cast("string").alias("ids"),
+            load.alias("load"))
+        warehouse.commit([entry, ids], log_rows)
+    return [LoadResult(table, "ok", int(counts[k]), since) for k in sorted(counts)]

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from wavemark import settings
 from wavemark.operators import integrity as I
 from wavemark.sources.schemas import ID_COLUMNS
-from wavemark.sources.warehouse import SNAPSHOT, Entry, Warehouse
+from wavemark.sources.warehouse import Entry, Warehouse
 
 # Table -> (tested column, name of the valid set).
 TESTED: dict[str, tuple[str, str]] = {
@@ -71,8 +71,8 @@ def valid_set_frames(tables: Mapping[str, DataFrame], allowlist: DataFrame) -> d
 
 
 def materialize_sets(warehouse: Warehouse, tables: Mapping[str, DataFrame],
-                     allowlist: DataFrame, folder: str) -> ValidSets:
-    """Write the four sets under ``folder`` and measure them.
+                     allowlist: DataFrame) -> ValidSets:
+    """Write the four sets and measure them.
 
     Writing them first fixes every set before any delete and lets the three
     tables tested on versions share one computed version set.
@@ -83,13 +83,13 @@ def materialize_sets(warehouse: Warehouse, tables: Mapping[str, DataFrame],
     def write(name: str) -> DataFrame:
         # The sets are distinct, so the size and NULL check are two
         # aggregates observed while the set is written.
-        path = f"{folder}/valid_{name}"
+        path = warehouse.new_folder(name, "valid")
         column = SET_COLUMNS[name]
         obs = Observation(f"guard_{name}_{uuid.uuid4().hex}")
         lazy[name].observe(
             obs, F.count(F.col(column)).alias("n"),
             F.max(F.col(column).isNull().cast("int")).alias("nul"),
-        ).write.mode("overwrite").parquet(path)
+        ).write.parquet(path)
         got = obs.get
         guards[name] = I.SetGuard(name, int(got.get("n") or 0), bool(got.get("nul") or 0))
         return warehouse.spark.read.parquet(path)
@@ -137,31 +137,28 @@ def cleanse(warehouse: Warehouse, allowlist: DataFrame,
     snapshot is written and before the single commit; raising from it leaves
     the warehouse unchanged.
     """
-    run = uuid.uuid4().hex
-    folder = warehouse.path("_cleanse", run)
-    tables = {t: warehouse.read(t) for t in settings.TABLES}
-    before = {t: warehouse.rows(t) for t in settings.TABLES}
-    sets = materialize_sets(warehouse, tables, allowlist, folder)
-    targets = [(t, df) for t, df in survivor_frames(tables, sets).items()
-               if not sets.guards[TESTED[t][1]].keeps_all]
-
-    def write(item: tuple[str, DataFrame]) -> Entry:
-        table, df = item
-        path = warehouse.new_snapshot_path(table)
-        entry = Entry(table, SNAPSHOT, path, warehouse.write(df, path))
-        if hook is not None:
-            hook("cleanse", f"wrote:{table}")
-        return entry
-
-    # The survivor writes are independent jobs; they run concurrently and are
-    # committed together once every one has finished.
-    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
-        entries = list(pool.map(write, targets))
-    after = dict(before)
-    for e in entries:
-        after[e.table] = int(e.rows or 0)
-    if entries:
-        warehouse.commit(entries)
+    with warehouse.working():
+        state = {t: warehouse.state(t) for t in settings.TABLES}
+        tables = {t: warehouse.read(t) for t in settings.TABLES}
+        before = {t: warehouse.rows(t) for t in settings.TABLES}
+        sets = materialize_sets(warehouse, tables, allowlist)
+        targets = [(t, df) for t, df in survivor_frames(tables, sets).items()
+                   if not sets.guards[TESTED[t][1]].keeps_all]
+
+        def write(item: tuple[str, DataFrame]) -> Entry:
+            table, df = item
+            entry = warehouse.snapshot(table, df, state[table])
+            if hook is not None:
+                hook("cleanse", f"wrote:{table}")
+            return entry
+
+        # The survivor writes are independent jobs; they run concurrently and are
+        # committed together once every one has finished.
+        with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+            entries = list(pool.map(write, targets))
+        if entries:
+            warehouse.commit(entries)
+    after = before | {e.table: e.rows for e in entries}
     return warehouse.spark.createDataFrame(
         [(t, before[t], after[t]) for t in settings.TABLES],
         "table string, rows_before long, rows_after long")

@@ -9,6 +9,7 @@ a form the scan can push down.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,10 @@ from wavemark.functions.columns import (
 )
 from wavemark.operators.merge import collapse
 from wavemark.operators.ranking import ranks
+from wavemark.session import written_once
 
 Frames = Mapping[str, DataFrame]
+Materialize = Callable[[DataFrame], DataFrame]
 
 
 def changed(df: DataFrame, since: datetime, until: datetime | None = None) -> DataFrame:
@@ -203,44 +206,63 @@ def segment_fanout(version: DataFrame, bridge: DataFrame) -> DataFrame:
     """One row per (version, segment) membership; one row with a NULL segment
     for a version in none."""
     b = bridge.select(F.col("placementversion_id").alias("_pv"), "audiencesegment_id")
-    return version.join(b, version["id"] == b["_pv"], "left").drop("_pv")
+    return version.join(b, version["id_version"] == b["_pv"], "left").drop("_pv")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the session's checkpoint folder.
+# Columns that tell captured versions apart or place them, not stored.
+_LAYOUT = ("_row", "placement_type_row", "placement_type_column")
 
-    A reliable checkpoint survives the loss of executors and fixes the rows
-    that the ranking reads more than once.
+VERSION_COLUMNS = (
+    "id_version", "id_tactic", "id_content_group", "id_offer", "language_desc",
+    "audience_segment_desc", "version_name", "planned_start_dte", "planned_end_dte",
+    "actual_start_dte", "actual_end_dte", "position_row", "position_column",
+    "placement_type", "modified_ts")
+
+
+@dataclass(frozen=True)
+class VersionBatch:
+    """Changed versions, and their places in the audience segments.
+
+    ``captured`` has one wide row per changed version. ``members`` has one
+    narrow row per segment membership: ``id_version``, ``audiencesegment_id``
+    and the two positions. Only the narrow rows are fanned out and ranked.
     """
-    from wavemark.session import checkpoint_root
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    captured: DataFrame
+    members: DataFrame
+
+    def rows(self) -> DataFrame:
+        """One wide row per segment membership, with the segment id."""
+        return self._completed(self.members)
 
+    def stored(self, members: DataFrame | None = None) -> DataFrame:
+        """One warehouse row per version: that with the greatest (position_row,
+        position_column). ``members`` may be a written copy of the narrow rows."""
+        members = self.members if members is None else members
+        best = collapse(members, "id_version", ["position_row", "position_column", "_row"])
+        return self._completed(best).select(*VERSION_COLUMNS)
 
-def version_rows(src: Frames, since: datetime, until: datetime | None = None,
-                 excluded: Sequence[int] = settings.EXCLUDED_TACTICS,
-                 materialize: Callable[[DataFrame], DataFrame] = checkpointed,
-                 block_bits: int = 16, batch: Column | None = None,
-                 max_group_rows: int = settings.WINDOW_GROUP_ROWS) -> DataFrame:
-    """Version extract rows with the segment id kept (``audiencesegment_id``).
+    def _completed(self, members: DataFrame) -> DataFrame:
+        return self.captured.drop(*_LAYOUT[1:]).join(members.drop("id_version"), "_row").drop("_row")
+
+
+def version_batch(src: Frames, since: datetime, until: datetime | None = None,
+                  excluded: Sequence[int] = settings.EXCLUDED_TACTICS,
+                  materialize: Materialize = written_once, run: Column | None = None) -> VersionBatch:
+    """Captures the versions changed in the window and ranks them.
 
     Positions rank only this batch, per segment (segmentless rows form one
-    group), by layout row and by layout column, NULL last, ties by version
-    id; groups larger than ``max_group_rows`` are ranked in blocks. ``batch``, an integer expression over the source columns, splits the
-    rows into several batches ranked separately, kept as column ``batch``.
-    The enriched rows are materialized once before ranking, since the
-    ranking reads them three times.
+    group), by layout row and by layout column, NULL last, ties by version id.
+    ``run``, an integer expression over the source columns, splits the rows
+    into several batches ranked separately, kept as column ``run``.
     """
     v = src["src_version"].filter(changed_since("update_dt", "created_dt", since, until))
     v = keep_tactics(v, excluded)
-    if batch is not None:
-        v = v.withColumn("_batch", batch)
-        batch = F.col("_batch")
+    v = v.withColumn("run", F.lit(0) if run is None else run)
     v = content_lookup(v, src["src_module"], src["src_content_group"])
     v = placement_lookup(v, src["src_position"], src["src_placement_type"])
-    v = segment_fanout(v, src["src_segment_version"])
-    v = v.select(
+    captured = materialize(v.select(
+        F.monotonically_increasing_id().alias("_row"),
         F.col("id").alias("id_version"),
         F.col("tactic_id").alias("id_tactic"),
         "id_content_group", "id_offer",
@@ -253,27 +275,21 @@ def version_rows(src: Frames, since: datetime, until: datetime | None = None,
         F.col("actual_end_dt").alias("actual_end_dte"),
         "placement_type_row", "placement_type_column", "placement_type",
         F.coalesce("update_dt", "created_dt").alias("modified_ts"),
-        "audiencesegment_id",
-        *([] if batch is None else [batch.alias("batch")]))
-    v = materialize(v)
-    return ranks(
-        v, ["audiencesegment_id"] if batch is None else ["batch", "audiencesegment_id"],
+        *([] if run is None else ["run"])))
+    groups = ["audiencesegment_id"] if run is None else ["run", "audiencesegment_id"]
+    narrow = captured.select("id_version", *_LAYOUT, *groups[:-1])
+    members = ranks(
+        segment_fanout(narrow, src["src_segment_version"]), groups,
         {"position_row": "placement_type_row", "position_column": "placement_type_column"},
-        "id_version", max_group_rows, block_bits)
-
-
-VERSION_COLUMNS = (
-    "id_version", "id_tactic", "id_content_group", "id_offer", "language_desc",
-    "audience_segment_desc", "version_name", "planned_start_dte", "planned_end_dte",
-    "actual_start_dte", "actual_end_dte", "position_row", "position_column",
-    "placement_type", "modified_ts")
+        ["id_version", "_row"], materialize)
+    return VersionBatch(captured.drop("run"), members.drop(*_LAYOUT[1:]))
 
 
 def version_extract(src: Frames, since: datetime, until: datetime | None = None,
                     excluded: Sequence[int] = settings.EXCLUDED_TACTICS,
-                    materialize: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:
+                    materialize: Materialize = written_once) -> DataFrame:
     """Changed versions as warehouse version rows, one per segment membership."""
-    return version_rows(src, since, until, excluded, materialize).select(*VERSION_COLUMNS)
+    return version_batch(src, since, until, excluded, materialize).rows().select(*VERSION_COLUMNS)
 
 
 def version_collapse(extract: DataFrame) -> DataFrame:

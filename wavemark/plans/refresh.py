@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from wavemark import settings
 from wavemark.operators.audit import audit_row
-from wavemark.operators.merge import upsert
+from wavemark.operators.merge import newest
 from wavemark.plans import entities as E
+from wavemark.session import written_once
 from wavemark.sources.schemas import ID_COLUMNS, KEYS
-from wavemark.sources.warehouse import BATCH, SNAPSHOT, Entry, Warehouse
+from wavemark.sources.warehouse import BATCH, Entry, Warehouse
 
 Hook = Callable[[str, str], None]
-Extract = Callable[[Mapping[str, DataFrame], datetime, "datetime | None"], DataFrame]
 
 
 def utc_now() -> datetime:
@@ -39,28 +39,31 @@ def _no_hook(table: str, step: str) -> None:
 
 
 @dataclass(frozen=True)
-class Load:
-    """How one warehouse table is loaded."""
+class Batch:
+    """What one load has read.
 
-    table: str
-    extract: Extract
-    collapse: Callable[[DataFrame], DataFrame] | None = None
-    # The extract takes ``materialize=`` for rows it reads more than once.
-    materializes: bool = False
+    ``rows`` are the rows that the load counts and lists; ``stored`` makes from
+    a written copy of them the rows to store, one per key for upserted tables.
+    """
 
-    @property
-    def key(self) -> str | None:
-        return KEYS[self.table]
+    rows: DataFrame
+    stored: Callable[[DataFrame], DataFrame]
 
 
-LOADS: dict[str, Load] = {
-    "campaign": Load("campaign", E.campaign_extract),
-    "tactic": Load("tactic", E.tactic_extract),
-    "version": Load("version", E.version_extract, E.version_collapse, materializes=True),
-    "offer": Load("offer", E.offer_extract),
-    "link": Load("link", E.link_extract),
-    "treatment": Load("treatment", E.treatment_extract),
-}
+def read_batch(table: str, sources: Mapping[str, DataFrame], since: datetime, until: datetime | None = None,
+               materialize: E.Materialize = written_once) -> Batch:
+    """The changes of one table in ``(since, until]``, reshaped into warehouse rows.
+
+    If a key stands several times in the batch, the row changed last is stored;
+    a version in several segments takes its greatest positions.
+    """
+    if table == "version":
+        versions = E.version_batch(sources, since, until, materialize=materialize)
+        return Batch(versions.members, versions.stored)
+    extract = {"campaign": E.campaign_extract, "tactic": E.tactic_extract, "offer": E.offer_extract,
+               "link": E.link_extract, "treatment": E.treatment_extract}[table]
+    key = KEYS[table]
+    return Batch(extract(sources, since, until), lambda rows: newest(rows, key) if key else rows)
 
 
 @dataclass(frozen=True)
@@ -94,37 +97,30 @@ def refresh_table(warehouse: Warehouse, sources: Mapping[str, DataFrame], table:
     step)`` is called at 'start', 'before_write', 'data_written' and
     'logged'; raising from it aborts the load at that point.
     """
-    spec = LOADS[table]
-    start = clock() if start is None else start
-    since = warehouse.watermark(table, settings.FLOOR)
-    hook(table, "start")
-    staged_path = warehouse.batch_path(table, since)
-    if spec.materializes:
-        pre = staged_path + "-pre"
-        batch = spec.extract(sources, since, until,
-                             materialize=lambda df: warehouse.materialize(df, pre))
-    else:
-        batch = spec.extract(sources, since, until)
-    key = spec.key
-    n = warehouse.write(batch, staged_path)
-    if n == 0:
-        return LoadResult(table, "empty", 0, since)
-    staged = warehouse.spark.read.schema(batch.schema).parquet(staged_path)
-    hook(table, "before_write")
-    if key:
-        rows = spec.collapse(staged) if spec.collapse else staged
-        new = upsert(warehouse.read(table), rows, key)
-        snap = warehouse.new_snapshot_path(table)
-        total = warehouse.write(new, snap)
-        entry = Entry(table, SNAPSHOT, snap, total)
-    else:
-        entry = Entry(table, BATCH, staged_path, n)
-    load = staged_path.rsplit("/", 1)[-1]
-    warehouse.write_ids(staged.select(F.lit(load).alias("load"), F.col(ID_COLUMNS[table]).alias("id")))
-    log_row = audit_row(warehouse.spark, table, start, max(start, clock()), n, load)
-    hook(table, "data_written")
-    warehouse.commit([entry], log_row)
-    hook(table, "logged")
+    with warehouse.working():
+        start = clock() if start is None else start
+        state = warehouse.state(table)
+        since = warehouse.watermark(table, settings.FLOOR)
+        hook(table, "start")
+        batch = read_batch(table, sources, since, until, lambda df: warehouse.materialize(
+            df, warehouse.new_folder(table, "work")))
+        path = warehouse.new_folder(table, BATCH)
+        n = warehouse.write(batch.rows, path)
+        if n == 0:
+            return LoadResult(table, "empty", 0, since)
+        rows = warehouse.spark.read.schema(batch.rows.schema).parquet(path)
+        hook(table, "before_write")
+        if KEYS[table]:
+            entry = warehouse.change(table, batch.stored(rows), state)
+        else:
+            entry = Entry(table, BATCH, path, n, state)
+        load = path.rsplit("/", 1)[-1]
+        ids = warehouse.write_ids(rows.select(F.lit(load).alias("load"), F.col(ID_COLUMNS[table]).alias("id")))
+        log_row = audit_row(warehouse.spark, table, start, max(start, clock()), n, load)
+        hook(table, "data_written")
+        warehouse.commit([entry, ids], log_row)
+        hook(table, "logged")
+    warehouse.fold(table)
     return LoadResult(table, "ok", n, since)
 
 

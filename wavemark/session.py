@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins from
 # measured sizes (broadcasting only sides it measured as small), coalesces
@@ -77,3 +77,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the checkpoint folder for one job's own tables."""
     return f"{checkpoint_root(spark)}/wavemark-{purpose}-{uuid.uuid4().hex}"
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint folder and read back.
+
+    Later steps all see the same rows, and a lost executor costs a new read
+    of the files, not a new run of everything before.
+    """
+    folder = scratch_folder(df.sparkSession, "rows")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

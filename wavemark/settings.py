@@ -44,6 +44,5 @@ LOG_TYPE = "upsert"
 # Separator of the id list in an audit row.
 IDS_SEPARATOR = ", "
 
-# Most rows one task ranks with a plain window; larger groups (for instance
-# the versions in no segment) are ranked in blocks of consecutive ids.
-WINDOW_GROUP_ROWS = 1_000_000
+# Changes or batches of a table after which a load also compacts it.
+FOLD_AFTER = 20
