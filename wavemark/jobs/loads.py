@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wavemark import settings
 from wavemark.operators.watermark import watermarks
 from wavemark.plans.backfill import monthly_version_backfill
-from wavemark.plans.refresh import refresh_table, refresh_tables, run_refresh, watermark_moves
+from wavemark.plans.refresh import refresh_table, refresh_tables, run_refresh, succeeded, watermark_moves
 from wavemark.session import scratch_folder
 from wavemark.sources.files import Sources
 from wavemark.sources.warehouse import Warehouse
@@ -28,9 +28,7 @@ def fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 def _load_one(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     wh = fresh_warehouse(spark, f"{table}-refresh")
-    result = refresh_table(wh, Sources(spark, source_dir), table)
-    if result.status == "failed":
-        raise RuntimeError(result.error)
+    refresh_table(wh, Sources(spark, source_dir), table)
     return wh.read(table)
 
 
@@ -68,7 +66,7 @@ def audit_entry(spark: SparkSession, source_dir: str) -> DataFrame:
     """The update log after the six loads of a first run: one row per
     non-empty load with its count and ids."""
     wh = fresh_warehouse(spark, "audit")
-    refresh_tables(wh, Sources(spark, source_dir))
+    succeeded(refresh_tables(wh, Sources(spark, source_dir)))
     return wh.update_log()
 
 
@@ -87,8 +85,8 @@ def watermark_lookup(spark: SparkSession, source_dir: str,
     ``second_run`` over everything."""
     wh = fresh_warehouse(spark, "watermarks")
     src = Sources(spark, source_dir)
-    refresh_tables(wh, src, start=first_run, until=first_run)
-    refresh_tables(wh, src, start=second_run)
+    succeeded(refresh_tables(wh, src, start=first_run, until=first_run))
+    succeeded(refresh_tables(wh, src, start=second_run))
     return watermarks(wh.update_log(), settings.TABLES)
 
 
@@ -99,7 +97,7 @@ def watermark_advance(spark: SparkSession, source_dir: str,
     ``first_run``: to the run start where rows loaded, else unchanged."""
     wh = fresh_warehouse(spark, "watermark-advance")
     src = Sources(spark, source_dir)
-    refresh_tables(wh, src, start=first_run, until=first_run)
+    succeeded(refresh_tables(wh, src, start=first_run, until=first_run))
     return watermark_moves(wh, src, start=run)
 
 
@@ -110,8 +108,6 @@ def version_monthly_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("version")
 
 
-
-
 def load_history(spark: SparkSession, source_dir: str,
                  first_run: datetime = datetime(2024, 7, 1),
                  second_run: datetime = datetime(2027, 1, 1)) -> DataFrame:
@@ -122,6 +118,6 @@ def load_history(spark: SparkSession, source_dir: str,
 
     wh = fresh_warehouse(spark, "history")
     src = Sources(spark, source_dir)
-    refresh_tables(wh, src, start=first_run, until=first_run)
-    refresh_tables(wh, src, start=second_run)
+    succeeded(refresh_tables(wh, src, start=first_run, until=first_run))
+    succeeded(refresh_tables(wh, src, start=second_run))
     return history(wh.update_log(), settings.FLOOR)

@@ -81,8 +81,8 @@ class RefreshFailed(RuntimeError):
     """Raised at the end of a run in which at least one load failed."""
 
     def __init__(self, failed: list[LoadResult], report_path: str | None) -> None:
-        names = ", ".join(r.table for r in failed)
-        super().__init__(f"loads failed: {names}; report at {report_path}")
+        errors = "; ".join(f"{r.table}: {r.error}" for r in failed)
+        super().__init__(f"loads failed: {errors}" + (f"; report at {report_path}" if report_path else ""))
         self.failed = failed
         self.report_path = report_path
 
@@ -150,6 +150,14 @@ def refresh_tables(warehouse: Warehouse, sources: Mapping[str, DataFrame],
         return list(pool.map(one, names))
 
 
+def succeeded(results: list[LoadResult]) -> list[LoadResult]:
+    """The results, or :class:`RefreshFailed` if a load failed."""
+    failed = [r for r in results if r.status == "failed"]
+    if failed:
+        raise RefreshFailed(failed, None)
+    return results
+
+
 REPORT_SCHEMA = "table string, status string, batch_rows long, rows_after long, error string"
 
 
@@ -193,10 +201,7 @@ def watermark_moves(warehouse: Warehouse, sources: Mapping[str, DataFrame],
     before = spark.createDataFrame(
         watermarks(warehouse.update_log(), settings.TABLES).collect(),
         "table string, before timestamp_ntz")
-    results = refresh_tables(warehouse, sources, settings.TABLES, start, None, clock)
-    failed = [r for r in results if r.status == "failed"]
-    if failed:
-        raise RefreshFailed(failed, None)
+    results = succeeded(refresh_tables(warehouse, sources, settings.TABLES, start, None, clock))
     after = watermarks(warehouse.update_log(), settings.TABLES).withColumnRenamed(
         "watermark", "after")
     loaded = spark.createDataFrame(

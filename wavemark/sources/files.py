@@ -8,10 +8,13 @@ instance a stand-in of an earlier source state or a JDBC read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wavemark.operators.merge import collapse
 from wavemark.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -20,6 +23,18 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def last_exported(exports: Sequence[DataFrame], key: str = "id") -> DataFrame:
+    """One row per key from a backlog of exports, oldest first: its state in the
+    last export that holds it, even if its stamps are older.
+
+    Of several different rows with one key in one export the greatest is taken, so the
+    order of files and rows does not matter.
+    """
+    numbered = [e.withColumn("_export", F.lit(i)) for i, e in enumerate(exports)]
+    rest = [c for c in exports[0].columns if c != key]
+    return collapse(reduce(DataFrame.unionByName, numbered), key, ["_export", *rest]).select(*exports[0].columns)
+
+
 class Sources(Mapping[str, DataFrame]):
     """Source tables by name, read on first use.
 

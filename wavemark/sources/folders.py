@@ -15,6 +15,12 @@ def _located(spark: SparkSession, path: str):
     return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    target, fs = _located(spark, path)
+    return fs.exists(target)
+
+
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """Every data file below ``folder``; markers and checksums are left out."""
     target, fs = _located(spark, folder)

@@ -57,6 +57,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "src_treatment": _struct(
         ("id", _L), ("treatment_id", _L), ("pv_id", _L), ("created_at", _TS)),
     "allowlist": _struct(("id_campaign", _L)),
+    "allowlist_next": _struct(("id_campaign", _L)),
 }
 
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {

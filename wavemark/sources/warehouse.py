@@ -41,7 +41,6 @@ from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import urlsplit
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,12 +134,10 @@ class Warehouse:
     # --------------------------------------------------------------- commits
 
     def _read_commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits"))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        path = self.path("_commits")
+        if not folders.exists(self.spark, path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
     _META = ("seq", "table_name", "kind", "path", "rows", "columns", "log_table", "log_ingest_start_ts")
 
@@ -153,9 +150,10 @@ class Warehouse:
             return list(self._meta)
 
     def _entries(self, table: str) -> list[Row]:
-        """Everything that was ever committed for the table, oldest first."""
+        """Everything that was ever committed for the table, oldest first. In one
+        commit, a snapshot comes before the changes or batches that go with it."""
         return sorted((m for m in self._metadata() if m.table_name == table and m.path is not None),
-                      key=lambda m: m.seq)
+                      key=lambda m: (m.seq, m.kind != SNAPSHOT))
 
     def _live(self, table: str) -> list[Row]:
         """The latest snapshot of the table and what was committed after it."""
@@ -242,6 +240,17 @@ class Warehouse:
             return self.spark.createDataFrame([], LOADED_IDS_SCHEMA)
         return self.spark.read.schema(LOADED_IDS_SCHEMA).parquet(*paths)
 
+    def logged_ids(self) -> DataFrame:
+        """The ids of all logged loads with the ``table`` and ``ingest_start_ts`` of their run.
+
+        A load has one row for each piece of its ``ids``, so no task holds them all.
+        """
+        log = self._read_commits().filter(F.col("log_table").isNotNull())
+        runs = log.select(F.col("log_load").alias("load"), F.col("log_table").alias("table"),
+                          F.col("log_ingest_start_ts").alias("ingest_start_ts"), F.col("log_ids").alias("_ids"))
+        return runs.join(self.loaded_ids(), "load", "left").select(
+            "table", "ingest_start_ts", F.coalesce("_ids", "ids").alias("ids"))
+
     def committed_paths(self, table: str) -> set[str]:
         """Every folder that was ever committed for the table."""
         return {m.path for m in self._entries(table)}
