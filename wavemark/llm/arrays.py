@@ -50,11 +50,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def byte_table(kept: bytes | None = None) -> np.ndarray:
     """Maps each byte to itself in lower case (A-Z only), or to 0 outside words.
 
-    Words are runs without white space; with ``kept``, runs of those bytes.
+    Words are runs without white space; with ``kept``, runs of those bytes. A NUL
+    inside words becomes 255, which no text holds.
     """
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
     if kept is None:
+        table[0] = 255
         table[list(_SPACES)] = 0
     else:
         table[~np.isin(table, list(kept))] = 0

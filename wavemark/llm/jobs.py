@@ -6,7 +6,7 @@ one row for each document, page or piece.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavemark.llm import (
@@ -18,6 +18,7 @@ from wavemark.llm import (
     packing,
     repeats,
     scoring,
+    secrets,
     sharding,
     token_files,
 )
@@ -107,3 +108,24 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     rest = repeats.remove_repeats(docs)
     return rest.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in all documents; a source is an owner, and each of its documents a repository.
+
+    ``n_live`` counts those whose value no other source holds.
+    """
+    found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "source", "text"),
+                                 owner="source", repository="doc_id")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", *[number(kind).alias(f"n_{kind}") for kind in secrets.KINDS[:3]],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))

@@ -24,7 +24,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     a new read of the files, not a new run of everything before.
     """
     folder = new_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
