@@ -96,3 +96,10 @@ def test_packed_sequences_hold_all_ids(docs, nothing):
         assert [a for a, _ in sorted(parts)] == list(ends[:-1]) and ends[-1] <= 100
     assert len(sequences) <= sum(sizes.values()) / 100 * 1.1 + 1
     assert packing.pack(packing.cut(nothing, definition, 2)).count() == 0
+
+
+def test_ids_take_four_bytes_where_two_do_not_hold_them():
+    from wavemark.llm.token_files import id_bytes
+
+    definition = tokenizer_text("word_bpe_49k.json")
+    assert id_bytes(definition, 1) == 2 and id_bytes(definition, 70_000) == 4

@@ -157,3 +157,54 @@ def test_parity_bits_never_overstate_how_much_two_sets_differ():
         differ = len(set(one.tolist()) ^ set(two.tolist()))
         assert near_duplicates.least_difference(a, b) == near_duplicates.least_difference(b, a) <= differ
         assert near_duplicates.least_difference(a, a) == 0
+
+
+def test_a_text_has_the_same_ngrams_behind_any_neighbour():
+    alone = languages.ngram_counts(pa.array(["word"]))[0]
+    for texts in (["word", "!next"], ["before", "word", " after"], ["", "word", ""], ["word", "", "x"]):
+        assert (languages.ngram_counts(pa.array(texts))[texts.index("word")] == alone).all()
+
+
+def test_blocks_bound_rows_as_well_as_bytes():
+    from wavemark.llm.arrays import blocks
+
+    batch = pa.record_batch([pa.array(["ab"] * 25 + ["c" * 50])], ["text"])
+    assert [b.num_rows for b in blocks(iter([batch]), size=40, rows=10)] == [10, 10, 5, 1]
+
+
+def test_nul_is_part_of_a_word(spark):
+    docs = spark.createDataFrame([(1, "a\0b c d e"), (2, "a b c d e")], "doc_id long, text string")
+    found = {r.doc_id: r.n_shingles for r in near_duplicates.near_duplicates(docs, n=3, percent=90).collect()}
+    assert found == {1: 2, 2: 3}
+    assert {r.doc_id: r.n_tokens for r in scoring.score(docs, docs).collect()} == {1: 5, 2: 6}
+
+
+def test_benchmark_items_without_id_count(spark):
+    text = "one two three"
+    items = spark.createDataFrame([(None, text), ("b", text)], "item_id string, text string")
+    row = decontamination.scan(spark.createDataFrame([(1, text)], "doc_id long, text string"), items).first()
+    assert (row.n_hit, row.items) == (3, ["b", None])
+
+
+def test_contamination_equals_a_search_of_every_window(spark):
+    random = np.random.default_rng(4)
+
+    def said(n):
+        return " ".join(random.choice(["a", "B", "c1"], n))
+
+    items = [(f"i{k}", said(n)) for k, n in enumerate((0, 3, 5, 6, 9, 14))]
+    docs = [(k, said(n) + ", End") for k, n in enumerate(random.integers(0, 60, 40))]
+    got = {r.doc_id: r for r in decontamination.scan(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id string, text string"), window=5).collect()}
+    for i, text in docs:
+        words, hit, found = text.lower().replace(",", "").split(), set(), set()
+        for item, other in items:
+            other = other.lower().split()
+            windows = [other[k:k + 5] for k in range(max(1, len(other) - 4))] if other else []
+            for w in windows:
+                for at in range(len(words) - len(w) + 1):
+                    if words[at:at + len(w)] == w:
+                        hit.update(range(at, at + len(w)))
+                        found.add(item)
+        assert (got[i].n_words, got[i].n_hit, got[i].items) == (len(words), len(hit), sorted(found))

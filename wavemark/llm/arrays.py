@@ -21,15 +21,15 @@ _BASE = 0x9E3779B97F4A7C13  # odd, and 3 modulo 8: powers differ in their low bi
 _MASK = (1 << 64) - 1
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-           size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in order, cut into blocks of about ``size`` text bytes."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES,
+           rows: int = 1 << 31) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in order, cut into blocks of about ``size`` text bytes and at most ``rows`` rows."""
     for batch in batches:
         ends = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+            stop = max(start + 1, min(start + rows, int(np.searchsorted(ends, done + size, side="right"))))
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -76,19 +76,28 @@ class RollingHash:
     """64-bit hashes of any byte ranges of a buffer, from running sums."""
 
     _codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-    _up = np.ones(1, np.uint64)
-    _down = np.ones(1, np.uint64)
+    _kept: tuple[np.ndarray, np.ndarray] | None = None
 
     def __init__(self, text: np.ndarray) -> None:
         n = len(text) + 1
-        if len(RollingHash._up) < n:
-            size = max(n, BLOCK_BYTES * 2)
-            for name, base in (("_up", _BASE), ("_down", pow(_BASE, -1, 1 << 64))):
-                powers = np.full(size, base, np.uint64)
-                powers[0] = 1
-                setattr(RollingHash, name, np.multiply.accumulate(powers))
+        up, self._down = self._powers(n)
         self.sums = np.zeros(n, np.uint64)
-        np.cumsum(self._codes[text] * self._up[:n - 1], out=self.sums[1:])
+        np.cumsum(self._codes[text] * up[:n - 1], out=self.sums[1:])
+
+    @classmethod
+    def _powers(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Powers of the base and of its inverse. Those for a longer text than usual are not kept."""
+        usual = BLOCK_BYTES * 2
+        if n <= usual and cls._kept:
+            return cls._kept
+        found = []
+        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+            powers = np.full(max(n, usual), base, np.uint64)
+            powers[0] = 1
+            found.append(np.multiply.accumulate(powers))
+        if n <= usual:
+            cls._kept = tuple(found)
+        return tuple(found)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of each range; equal bytes have equal hashes wherever they stand."""

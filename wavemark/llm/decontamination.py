@@ -120,7 +120,7 @@ def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
                 places = [m.span() for m in _WORD.finditer(text.encode())] if runs else []
                 n_words.append(len(words))
                 n_hit.append(sum(b - a for a, b in runs))
-                items.append(sorted(owners))
+                items.append(sorted(owners, key=lambda item: (item is None, item)))
                 spans.append([{"first_word": a, "last_word": b, "first_byte": places[a][0],
                                "last_byte": places[b - 1][1]} for a, b in runs])
             kind = pa.struct([(k, pa.int64()) for k in ("first_word", "last_word", "first_byte", "last_byte")])

@@ -37,7 +37,8 @@ CENTROIDS = 4
 # a thousand training texts reach with the centroids of their language.
 REJECTION = 0.4
 
-_BLOCK = 500_000
+# A text takes a row of 4,096 cells while it is read, so the number of texts is bounded too.
+_BLOCK = {"size": 500_000, "rows": 1_000}
 
 
 # Lower-case ASCII letters and all bytes of other characters; the rest ends a word.
@@ -52,7 +53,10 @@ def ngram_counts(column: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(pc.utf8_lower(column.cast(pa.string())))
     data = _LETTERS[data]
     kept = data != 0
-    kept[1:] |= kept[:-1]
+    before = kept[:-1].copy()
+    ends = offsets[1:-1]
+    before[ends[(ends > 0) & (ends < len(data))] - 1] = False  # the next text's first byte does not end this one
+    kept[1:] |= before
     sizes = np.diff(np.concatenate([[0], np.cumsum(kept)])[offsets])
     data = data[kept].astype(np.uint32)
     cell = np.repeat(np.arange(len(sizes)) * DIMENSIONS, sizes)
@@ -129,7 +133,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang",
     drawn = F.pmod("draw", F.lit(1_000_000)) < part * 1_000_000
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, size=_BLOCK):
+        for block in blocks(batches, **_BLOCK):
             counts = ngram_counts(block.column("text"))
             yield pa.record_batch([block.column("lang"), block.column("draw"),
                                    pa.array([np.minimum(c, 65535).astype(np.uint16).tobytes() for c in counts])],
@@ -167,7 +171,7 @@ def identify(docs: DataFrame, model: Centroids, text: str = "text") -> DataFrame
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predict(column: pa.Array) -> pa.Array:
         batch = pa.record_batch([column], ["text"])
-        found = [shared.value.predict(b.column("text")) for b in blocks(iter([batch]), size=_BLOCK)]
+        found = [shared.value.predict(b.column("text")) for b in blocks(iter([batch]), **_BLOCK)]
         return pa.concat_arrays([pa.RecordBatch.from_pandas(f, preserve_index=False).to_struct_array() for f in found])
 
     rest = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wavemark.llm.arrays import blocks, mix
 from wavemark.llm.ordering import with_offsets
@@ -121,15 +122,21 @@ def find(index: bytes, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             np.where(known, found["length"].astype(np.int64), -1))
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str = "doc_id",
-                 width: int = 2) -> DataFrame:
+def id_bytes(tokenizer: str, end_id: int) -> int:
+    """Bytes that every id of a tokenizer fits in: 2 or 4."""
+    greatest = max(Tokenizer.from_str(tokenizer).get_vocab(with_added_tokens=True).values(), default=0)
+    return 2 if max(greatest, end_id) < 1 << 16 else 4
+
+
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str = "doc_id") -> DataFrame:
     """Writes the ids of all texts to ``folder`` and returns the directory of shards.
 
     ``tokenizer`` is the content of a tokenizer file; ``end_id`` follows each
-    document; ``width`` is the number of bytes of an id (2 or 4). The directory
-    has ``shard``, ``low`` and ``high`` (its least and largest key), ``n_ids``
-    and ``before`` (ids of all lower shards).
+    document. The directory has ``shard``, ``low`` and ``high`` (its least and largest
+    key), ``n_ids``, ``before`` (ids of all lower shards) and ``width``, the bytes of
+    an id: 2 if the whole vocabulary fits in them, else 4.
     """
+    width = id_bytes(tokenizer, end_id)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,18 +161,18 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
     shards = stored(docs.select(F.col(key).cast("long").alias("key"), "text").where("key IS NOT NULL")
                     .repartitionByRange("key").sortWithinPartitions("key", "text").mapInArrow(write, "shard long, low long, high long, n_ids long"),
                     "directory")
-    return with_offsets(shards, "shard", "n_ids", "before")[0]
+    return with_offsets(shards, "shard", "n_ids", "before")[0].withColumn("width", F.lit(width))
 
 
-def read_tokens(keys: DataFrame, directory: DataFrame, folder: str, width: int = 2) -> DataFrame:
+def read_tokens(keys: DataFrame, directory: DataFrame, folder: str) -> DataFrame:
     """``key``, ``start``, ``ids`` (32-bit, little-endian) for the given ``key`` column.
 
     ``start`` counts the ids of all documents before it. Keys that were not
     written are left out. Keys are sent to the shard with their range and
     looked up there in order, so each file is read once from front to back.
     """
-    shards = sorted(tuple(r) for r in directory.select("low", "high", "shard", "before").collect())
-    lows, highs, names, before = (np.array(c, np.int64) for c in (zip(*shards) if shards else [[]] * 4))
+    shards = sorted(tuple(r) for r in directory.select("low", "high", "shard", "before", "width").collect())
+    lows, highs, names, before, widths = (np.array(c, np.int64) for c in (zip(*shards) if shards else [[]] * 5))
 
     @F.arrow_udf("long")
     def shard_of(column: pa.Array) -> pa.Array:
@@ -183,7 +190,7 @@ def read_tokens(keys: DataFrame, directory: DataFrame, folder: str, width: int =
                 if k != opened:
                     opened, name = k, f"{path}/{names[k]:06d}"
                     index, ids = fs.open_input_file(f"{name}.index").read(), fs.open_input_file(f"{name}.ids")
-                own = wanted[place == k]
+                own, width = wanted[place == k], int(widths[k])
                 starts, lengths = find(index, own.astype(np.int64).view(np.uint64))
                 found = np.flatnonzero(starts >= 0)
                 for some in np.array_split(found, len(found) // 500 + 1):

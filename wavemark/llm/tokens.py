@@ -16,9 +16,9 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
-# Pieces remembered in each Python worker, about 150 MB. Frequent ones come early;
-# those first seen later are encoded again each time.
-PIECES_HELD = 1_000_000
+# Pieces that an encoder remembers, about 60 MB. Frequent ones come early; those
+# first seen later are encoded again each time.
+PIECES_HELD = 400_000
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _WIDE = re.compile(r"\s\s")
@@ -41,8 +41,8 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
 class _Pieces(dict[str, bytes]):
     """Ids of pieces, encoded when first asked for. ``before`` stands in front of each in its text."""
 
-    def __init__(self, tokenizer: Tokenizer, before: str) -> None:
-        self.tokenizer, self.before = tokenizer, before
+    def __init__(self, tokenizer: Tokenizer, before: str, held: int) -> None:
+        self.tokenizer, self.before, self.held = tokenizer, before, held
         # How the tokenizer's model sees a plain word: perhaps with a mark for the space, perhaps in lower case.
         probe = before + "Ab"
         if tokenizer.normalizer:
@@ -63,7 +63,7 @@ class _Pieces(dict[str, bytes]):
             ids = self[piece[:-1]] + self.marks[piece[-1]]
         else:
             ids = self._ids(self.before + piece)
-        if len(self) < PIECES_HELD:
+        if len(self) < self.held:
             self[piece] = ids
         return ids
 
@@ -77,7 +77,9 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
-        self.first, self.spaced = _Pieces(tokenizer, ""), _Pieces(tokenizer, " ")
+        # Only the first word of a line stands without a space before it.
+        self.first, self.spaced = (_Pieces(tokenizer, before, PIECES_HELD * share // 4)
+                                   for before, share in (("", 1), (" ", 3)))
         self.newline = self.first["\n"]
 
     def __call__(self, text: str) -> bytes:
