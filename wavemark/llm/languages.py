@@ -140,20 +140,22 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang",
                                   ["lang", "draw", "counts"])
 
     found = (rows.where(drawn).dropDuplicates(["draw"]).mapInArrow(features, "lang string, draw long, counts binary")
-             .orderBy("draw").limit(most).toPandas())
-    if found.empty:
+             .orderBy("draw").limit(most).select("lang", "counts").toArrow())
+    spoken = np.array(found.column("lang").to_pylist(), object)
+    if not len(spoken):
         return Centroids(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32),
                          np.zeros(0, object), 0.0)
-    vectors = np.empty((len(found), DIMENSIONS), np.float32)  # changed in place: the largest table here
-    for row, counts in zip(vectors, found.pop("counts")):
-        row[:] = np.frombuffer(counts, np.uint16)
-    weights = np.log((1 + len(vectors)) / (1 + np.count_nonzero(vectors, axis=0))).astype(np.float32) + 0.1
-    np.log1p(vectors, out=vectors)
-    vectors *= weights
-    vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-9)[:, None]
+    # The counts stay as small as they came; only the vectors of one language are held at a time.
+    counts = np.empty((len(spoken), DIMENSIONS), np.uint16)
+    for row, data in zip(counts, found.column("counts")):
+        row[:] = np.frombuffer(data.as_buffer(), np.uint16)
+    del found
+    weights = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 0.1
     centres, names, own = [], [], []
-    for name in sorted(found["lang"].unique()):
-        mine = vectors[(found["lang"] == name).to_numpy()]
+    for name in sorted(set(spoken)):
+        mine = np.log1p(counts[spoken == name], dtype=np.float32)
+        mine *= weights
+        mine /= np.maximum(np.sqrt(np.einsum("ij,ij->i", mine, mine)), 1e-9)[:, None]
         centres.append(_clustered(mine, CENTROIDS))
         names += [name] * len(centres[-1])
         own.append((mine @ centres[-1].T).max(axis=1))
