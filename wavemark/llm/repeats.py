@@ -7,10 +7,10 @@ Comparing the suffixes at every byte would move each byte through the cluster
 many times over. Instead, suffixes are sampled, named, and only where names
 repeat are the others looked at:
 
-1. *Sample.* Every string of ``length`` bytes points to the 100 bytes inside it
-   with the least hash. Equal strings point to the same place in them, and
-   neighbours mostly share theirs, so one suffix in about 150 is sampled.
-2. *Name.* Samples whose 100 bytes occur once cannot lie in a repeated string.
+1. *Sample.* Every string of ``length`` bytes points to the quarter of its length inside
+   it with the least hash. Equal strings point to the same place in them, and neighbours
+   mostly share theirs, so of 400-byte strings one suffix in about 150 is sampled.
+2. *Name.* Samples whose bytes occur once cannot lie in a repeated string.
 3. *Longer names.* Around each other sample, strings are taken 32 starts at a
    time. If all bytes of such a cell repeat, so do its strings; if the bytes
    common to its strings do not, neither do they.
@@ -36,17 +36,17 @@ from wavemark.llm.arrays import RollingHash, blocks, mix, text_bytes
 from wavemark.llm.storage import stored
 
 LENGTH = 400
-GRAM = 100
 CELL = 32
 
 
 def samples(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Row, place, first and last string start (all in ``text``), and name of every sampled suffix."""
-    width = length - GRAM + 1
-    starts = np.arange(len(text) - GRAM + 1)
+    gram = length // 4
+    width = length - gram + 1
     if len(text) < length:
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
-    names = RollingHash(text).of(starts, starts + GRAM)
+    starts = np.arange(len(text) - gram + 1)
+    names = RollingHash(text).of(starts, starts + gram)
     low = np.uint64((1 << len(text).bit_length()) - 1)
     keys = np.full(-(-len(names) // width) * width, ~np.uint64(0))
     keys[:len(names)] = names & ~low | starts.astype(np.uint64)
