@@ -23,7 +23,11 @@ _MASK = (1 << 64) - 1
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES,
            rows: int = 1 << 31) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in order, cut into blocks of about ``size`` text bytes and at most ``rows`` rows."""
+    """The rows of the batches in order, cut into blocks of about ``size`` text bytes and at most ``rows`` rows.
+
+    Python workers outlive their tasks, so memory that Arrow no longer needs is given back at the end.
+    """
+    batch = None
     for batch in batches:
         ends = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
         start = 0
@@ -32,6 +36,8 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             stop = max(start + 1, min(start + rows, int(np.searchsorted(ends, done + size, side="right"))))
             yield batch.slice(start, stop - start)
             start = stop
+    del batch
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
