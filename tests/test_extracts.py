@@ -88,3 +88,24 @@ def test_links_take_every_version_of_their_tactic_and_module(spark):
     got = sorted(tuple(r) for r in E.link_extract(sources, datetime(2000, 1, 1)).select(
         "id_link", "id_version", "domain", "base_url", "final_url", "cta_text", "link_type", "modified_ts").collect())
     assert got == [(1, v, "shop.example", "shop.example/a/b", "f", "go", "t", created) for v in (10, 11)]
+
+
+def test_whole_offer_rows(spark):
+    from datetime import date
+    from decimal import Decimal
+
+    changed = datetime(2024, 3, 4, 5, 6)
+    rows = [{"id": 1, "name": " Stay ", "description": "3 = 2", "offer_type": "Rate", "current_status": "LIVE",
+             "value_amount": Decimal("-0.50"), "value_amount_type": "%", "actual_start_dt": datetime(2024, 1, 1, 23, 59),
+             "actual_end_dt": None, "created_dt": T0, "update_dt": changed},
+            {"id": 2, "name": None, "description": "lost", "created_dt": changed},
+            {"id": 3, "name": "", "description": "", "created_dt": changed},
+            {"id": 4, "name": "a", "description": "b", "created_dt": T0}]
+    rows.append(rows[0])
+    got = E.offer_extract({"src_offer": table(spark, "src_offer", rows)}, datetime(2024, 2, 1))
+    assert got.columns == ["id_offer", "offer_name", "offer_type", "hurdle_value", "hurdle_type", "promo_code",
+                           "award_value", "award_type", "status", "offer_start_dte", "offer_end_dte", "modified_ts"]
+    empty = (None,) * 5
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, " Stay -3 = 2", "Rate", "", "", "", Decimal("-0.50"), "%", "LIVE", date(2024, 1, 1), None, changed),
+        (2, None, None, "", "", "", *empty, changed), (3, "-", None, "", "", "", *empty, changed)]
