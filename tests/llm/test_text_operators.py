@@ -208,3 +208,28 @@ def test_contamination_equals_a_search_of_every_window(spark):
                         hit.update(range(at, at + len(w)))
                         found.add(item)
         assert (got[i].n_words, got[i].n_hit, got[i].items) == (len(words), len(hit), sorted(found))
+
+
+def test_every_connection_among_many_near_copies_is_found(spark):
+    random = np.random.default_rng(8)
+    base, docs = [f"w{k}" for k in range(120)], []
+    for doc in range(90):
+        text = list(base)
+        for at in random.choice(120, random.integers(1, 5), replace=False):
+            text[at] = f"x{doc}y{at}"
+        docs.append((doc, " ".join(text)))
+    sets = [_shingles(text, 3) for _, text in docs]
+    group = list(range(90))
+    for a in range(90):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), n=3, percent=90)
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
+    assert 1 < len(set(group)) < 90
+
+
+def test_prefixes_start_with_the_rarest_shingles(spark):
+    full = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [2, 3, 4, 5]), (3, [3, 4, 6, 7])], "set_id long, hashes array<long>")
+    found = near_duplicates.rare_first_prefixes(full, 50).orderBy("set_id", "pos")
+    assert [tuple(r) for r in found.collect()] == [(1, 4, 1, 2), (1, 4, 2, 3), (2, 4, 1, 2), (2, 4, 2, 3), (3, 4, 2, 3)]

@@ -5,17 +5,21 @@ reaches a threshold. Texts with equal sets form one *node*, so copies are never
 compared with each other. Nodes are compared only if they can link:
 
 * *rare-first prefix filter*: each node sorts its shingles by how frequent they
-  are in the corpus. Two nodes that link share a shingle among the first few.
-* *length and positional filters*: set sizes and the places of that shingle
-  bound the overlap.
+  are. Two nodes that link share a shingle among the first few.
+* *length and positional filters*: set sizes and the places of the first shared
+  shingle bound the overlap, for nothing before it is shared.
 * *suffix filter*: each node has about one parity bit for each of its shingles. Bits that
   differ bound from below how many shingles two sets do not share.
 
 What remains is verified once for each pair, on the full sets. A group of
 thousands of similar texts would still give millions of pairs that all say the
 same. So each node is first compared with only the least of all that it shares
-a prefix shingle with. Then those still in different components are compared
-with each other, which finds every remaining connection.
+a prefix shingle with. Here only very common shingles are known and put last.
+For the nodes that may still connect different components, every shingle is
+then counted exactly. Their prefixes in that order leave few pairs besides
+those that link. Each node is compared with one more node for each of its prefix
+shingles, which joins up large groups, and at last with all nodes of other
+components, which finds every remaining connection.
 
 Defined cases: words are runs without white space, A-Z in lower case; a text
 with fewer words than ``n`` has its whole word sequence as one shingle; a null
@@ -137,7 +141,7 @@ def _mark(ids: pa.Array) -> np.ndarray:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``set_id`` and all shingle hashes of the wanted nodes, from one text of each.
+    """``set_id`` and all shingle ``hashes`` of the wanted nodes, from one text of each.
 
     A filter of fixed size picks the texts where they are read, so only the sets move.
     """
@@ -149,19 +153,17 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
             block = block.filter(pa.array(marks[_mark(block.column("doc_id"))]))
             rows, hashes = shingles(*text_bytes(block.column("text")), n)
             sizes = np.bincount(rows, minlength=block.num_rows)
-            ends = np.concatenate([[0], np.cumsum(sizes)]) * 8
-            data = hashes.tobytes()
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.record_batch([pa.array(_set_ids(rows, hashes, sizes)),
-                                   pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())],
-                                  ["set_id", "hashes"])
+                                   pa.ListArray.from_arrays(ends, hashes.view(np.int64))], ["set_id", "hashes"])
 
-    return (docs.select("doc_id", "text").mapInArrow(hashed, "set_id long, hashes binary")
-            .join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
+    return stored(docs.select("doc_id", "text").mapInArrow(hashed, "set_id long, hashes array<long>")
+                  .join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
 
 
 def _can_link(percent: int) -> Column:
-    """Length and positional filters on a shared shingle at place ``pos`` of both sets."""
-    overlap = 1 + F.least("a_pos", "b_pos") + F.least(F.col("a_n") - F.col("a_pos"), F.col("b_n") - F.col("b_pos")) - 1
+    """Length and positional filters, if the shingle at place ``pos`` of both sets is the first that they share."""
+    overlap = F.least(F.col("a_n") - F.col("a_pos"), F.col("b_n") - F.col("b_pos"))
     return ((100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
             & ((100 + percent) * overlap >= percent * (F.col("a_n") + F.col("b_n"))))
 
@@ -185,19 +187,17 @@ def _suffix_filter(pairs: DataFrame, parities: DataFrame, percent: int) -> DataF
             .mapInArrow(near, "a long, b long"))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` that really link, by their full sets."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             same = []
             for a, b in zip(batch.column("a_hashes"), batch.column("b_hashes")):
-                one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                one, two = (x.values.to_numpy() for x in (a, b))
                 common = len(one) + len(two) - len(np.union1d(one, two))
                 same.append(100 * common >= percent * (len(one) + len(two) - common))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    full = stored(_full_sets(docs, stored(nodes.join(used, "set_id", "left_semi"), "wanted"), n), "sets")
     return stored(pairs.join(_of(full, "a", "hashes"), "a").join(_of(full, "b", "hashes"), "b")
                   .mapInArrow(verify, "a long, b long"), "links")
 
@@ -212,6 +212,51 @@ def _largest_components(labelled: DataFrame) -> DataFrame:
             .where("kinds > 1").drop("kinds"))
 
 
+def _side(entries: DataFrame, name: str, *more: str | Column) -> DataFrame:
+    return entries.select("shingle", F.col("set_id").alias(name), F.col("n").alias(f"{name}_n"),
+                          F.col("pos").alias(f"{name}_pos"), *more)
+
+
+def _open_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """Entries of shingles that stand in several components, with their own and the ``largest`` one."""
+    labelled = stored(entries.join(labels, "set_id", "left")
+                      .withColumn("component", F.coalesce("component", "set_id")), "labelled")
+    return labelled.join(_largest_components(labelled), "shingle")
+
+
+def _hubs(entries: DataFrame) -> DataFrame:
+    """One entry of each shingle, drawn by hash, so that different shingles have different nodes."""
+    entry = F.struct("set_id", "n", "pos", "component")
+    return (entries.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("set_id", "shingle"), entry.alias("entry"))).alias("hub"))
+            .select("shingle", "hub.entry.*"))
+
+
+def _may_connect(entries: DataFrame, percent: int) -> DataFrame:
+    """The nodes of open entries that some node of another component may link with."""
+    outside = entries.where("component != largest")
+    found = [_side(some, "a", "component").join(
+        _side(others, "b", F.col("component").alias("b_component")).withColumnRenamed("shingle", "b_shingle"),
+        (F.col("shingle") == F.col("b_shingle")) & (F.col("component") != F.col("b_component")) & _can_link(percent),
+        "left_semi").select(F.col("a").alias("set_id")) for some, others in ((entries, outside), (outside, entries))]
+    return found[0].union(found[1]).distinct()
+
+
+def rare_first_prefixes(full: DataFrame, percent: int) -> DataFrame:
+    """``set_id``, size ``n``, ``pos`` and ``shingle`` for each prefix shingle that several of the sets hold.
+
+    Shingles are sorted by the number of sets that hold them, so those of one set alone come first.
+    """
+    held = full.select("set_id", F.size("hashes").alias("n"), F.explode("hashes").alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    common = held.join(counts, "shingle").groupBy("set_id", "n").agg(
+        F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("common"))
+    alone = F.col("n") - F.size("common")
+    length = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    return (common.select("set_id", "n", alone.alias("alone"),
+                          F.posexplode(F.slice("common", 1, F.greatest(length - alone, F.lit(0)))).alias("at", "one"))
+            .select("set_id", "n", (F.col("alone") + F.col("at")).alias("pos"), "one.shingle"))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -219,7 +264,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     at least ``percent`` % similarity, the row's own included.
     """
     sets = stored(shingle_sets(docs, n, percent), "shingles")
-    nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    nodes = stored(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "nodes")
     heads = sets.join(nodes, ["set_id", "doc_id"], "left_semi")
     entries = heads.select("set_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "shingle"))
     groups = (entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
@@ -229,28 +274,32 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     parities = stored(heads.join(alive, "set_id", "left_semi").select("set_id", "n_shingles", "parities")
                       .dropDuplicates(["set_id"]), "parities")
 
-    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
-        return rows.select("shingle", F.col("set_id").alias(name), F.col("n").alias(f"{name}_n"),
-                           F.col("pos").alias(f"{name}_pos"), *more)
-
-    least = entries.where("set_id = low")
-    first = (side(entries, "a").join(side(least, "b"), "shingle").where("a > b").where(_can_link(percent))
-             .select("a", "b").distinct())
+    first = (_side(entries, "a").join(_side(entries.where("set_id = low"), "b"), "shingle").where("a > b")
+             .where(_can_link(percent)).select("a", "b").distinct())
     first = stored(_suffix_filter(first, parities, percent).groupBy("a").agg(F.min("b").alias("b")), "pairs")
-    links = _linked(first, docs, nodes, n, percent)
-
-    # Of the nodes that share a shingle, those outside its largest component may still connect to others.
-    labels = components(links).withColumnRenamed("node", "set_id")
-    labelled = stored(entries.join(labels, "set_id", "left")
-                      .withColumn("component", F.coalesce("component", "set_id")), "labelled")
-    open_lists = labelled.join(_largest_components(labelled), "shingle")
-    rest = (side(open_lists.where("component != largest"), "a", F.col("component").alias("a_component"))
-            .join(side(open_lists, "b", F.col("component").alias("b_component"), "largest"), "shingle")
-            .where("a_component != b_component AND (a > b OR b_component = largest)").where(_can_link(percent))
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    rest = stored(_suffix_filter(rest, parities, percent), "pairs")
-    links = links.unionByName(_linked(rest, docs, nodes, n, percent))
+    used = first.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    full = _full_sets(docs, stored(nodes.join(used, "set_id", "left_semi"), "wanted"), n)
+    links = _linked(first, full, percent)
+
+    labels = stored(components(links).withColumnRenamed("node", "set_id"), "labels")
+    left = _may_connect(_open_entries(entries, labels), percent)
+    full = _full_sets(docs, stored(nodes.join(left, "set_id", "left_semi"), "wanted"), n)
+    prefixes = stored(rare_first_prefixes(full, percent), "prefixes")
+
+    def tested(pairs: DataFrame, before: DataFrame) -> DataFrame:
+        pairs = pairs.where(_can_link(percent)).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        return stored(_suffix_filter(pairs.distinct().join(before, ["a", "b"], "left_anti"), parities, percent), "pairs")
+
+    rare = _open_entries(prefixes, labels)
+    second = tested(_side(rare, "a", "component").join(_side(_hubs(rare), "b", F.col("component").alias("b_component")),
+                                                       "shingle").where("component != b_component"), first)
+    links = stored(links.unionByName(_linked(second, full, percent)), "links")
+
+    rare = _open_entries(prefixes, stored(components(links).withColumnRenamed("node", "set_id"), "labels"))
+    rest = (_side(rare.where("component != largest"), "a", F.col("component").alias("a_component"))
+            .join(_side(rare, "b", F.col("component").alias("b_component"), "largest"), "shingle")
+            .where("a_component != b_component AND (a > b OR b_component = largest)"))
+    links = links.unionByName(_linked(tested(rest, first.select("a", "b").union(second)), full, percent))
 
     labels = components(links).withColumnRenamed("node", "set_id")
     names = nodes.join(labels, "set_id")
