@@ -7,6 +7,7 @@ with numpy, so no Python object is made for each word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
            rows: int = 1 << 31) -> Iterator[pa.RecordBatch]:
     """The rows of the batches in order, cut into blocks of about ``size`` text bytes and at most ``rows`` rows.
 
-    Python workers outlive their tasks, so memory that Arrow no longer needs is given back at the end.
+    Python workers outlive their tasks, so memory that is no longer needed is given back at the end.
     """
     batch = None
     for batch in batches:
@@ -37,7 +38,15 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(start, stop - start)
             start = stop
     del batch
+    release_memory()
+
+
+def release_memory() -> None:
+    """Gives free memory of Arrow and, with the GNU C library, of numpy back to the system."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

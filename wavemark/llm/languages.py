@@ -38,7 +38,7 @@ CENTROIDS = 4
 REJECTION = 0.4
 
 # A text takes a row of 4,096 cells while it is read, so the number of texts is bounded too.
-_BLOCK = {"size": 500_000, "rows": 1_000}
+_BLOCK = {"size": 500_000, "rows": 250}
 
 
 # Lower-case ASCII letters and all bytes of other characters; the rest ends a word.
