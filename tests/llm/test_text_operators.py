@@ -227,9 +227,3 @@ def test_every_connection_among_many_near_copies_is_found(spark):
     got = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), n=3, percent=90)
     assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
     assert 1 < len(set(group)) < 90
-
-
-def test_prefixes_start_with_the_rarest_shingles(spark):
-    full = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [2, 3, 4, 5]), (3, [3, 4, 6, 7])], "set_id long, hashes array<long>")
-    found = near_duplicates.rare_first_prefixes(full, 50).orderBy("set_id", "pos")
-    assert [tuple(r) for r in found.collect()] == [(1, 4, 1, 2), (1, 4, 2, 3), (2, 4, 1, 2), (2, 4, 2, 3), (3, 4, 2, 3)]

@@ -14,12 +14,9 @@ compared with each other. Nodes are compared only if they can link:
 What remains is verified once for each pair, on the full sets. A group of
 thousands of similar texts would still give millions of pairs that all say the
 same. So each node is first compared with only the least of all that it shares
-a prefix shingle with. Here only very common shingles are known and put last.
-For the nodes that may still connect different components, every shingle is
-then counted exactly. Their prefixes in that order leave few pairs besides
-those that link. Each node is compared with one more node for each of its prefix
-shingles, which joins up large groups, and at last with all nodes of other
-components, which finds every remaining connection.
+a prefix shingle with, then with one more node of another component for each
+shingle, which joins up large groups. At last those still in different
+components are compared with each other, which finds every remaining connection.
 
 Defined cases: words are runs without white space, A-Z in lower case; a text
 with fewer words than ``n`` has its whole word sequence as one shingle; a null
@@ -231,32 +228,6 @@ def _hubs(entries: DataFrame) -> DataFrame:
             .select("shingle", "hub.entry.*"))
 
 
-def _may_connect(entries: DataFrame, percent: int) -> DataFrame:
-    """The nodes of open entries that some node of another component may link with."""
-    outside = entries.where("component != largest")
-    found = [_side(some, "a", "component").join(
-        _side(others, "b", F.col("component").alias("b_component")).withColumnRenamed("shingle", "b_shingle"),
-        (F.col("shingle") == F.col("b_shingle")) & (F.col("component") != F.col("b_component")) & _can_link(percent),
-        "left_semi").select(F.col("a").alias("set_id")) for some, others in ((entries, outside), (outside, entries))]
-    return found[0].union(found[1]).distinct()
-
-
-def rare_first_prefixes(full: DataFrame, percent: int) -> DataFrame:
-    """``set_id``, size ``n``, ``pos`` and ``shingle`` for each prefix shingle that several of the sets hold.
-
-    Shingles are sorted by the number of sets that hold them, so those of one set alone come first.
-    """
-    held = full.select("set_id", F.size("hashes").alias("n"), F.explode("hashes").alias("shingle"))
-    counts = held.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    common = held.join(counts, "shingle").groupBy("set_id", "n").agg(
-        F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("common"))
-    alone = F.col("n") - F.size("common")
-    length = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    return (common.select("set_id", "n", alone.alias("alone"),
-                          F.posexplode(F.slice("common", 1, F.greatest(length - alone, F.lit(0)))).alias("at", "one"))
-            .select("set_id", "n", (F.col("alone") + F.col("at")).alias("pos"), "one.shingle"))
-
-
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -277,29 +248,29 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     first = (_side(entries, "a").join(_side(entries.where("set_id = low"), "b"), "shingle").where("a > b")
              .where(_can_link(percent)).select("a", "b").distinct())
     first = stored(_suffix_filter(first, parities, percent).groupBy("a").agg(F.min("b").alias("b")), "pairs")
-    used = first.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    full = _full_sets(docs, stored(nodes.join(used, "set_id", "left_semi"), "wanted"), n)
-    links = _linked(first, full, percent)
 
-    labels = stored(components(links).withColumnRenamed("node", "set_id"), "labels")
-    left = _may_connect(_open_entries(entries, labels), percent)
-    full = _full_sets(docs, stored(nodes.join(left, "set_id", "left_semi"), "wanted"), n)
-    prefixes = stored(rare_first_prefixes(full, percent), "prefixes")
+    def linked(pairs: DataFrame) -> DataFrame:
+        used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        return _linked(pairs, _full_sets(docs, stored(nodes.join(used, "set_id", "left_semi"), "wanted"), n), percent)
+
+    def still_open(links: DataFrame) -> DataFrame:
+        return _open_entries(entries, components(links).withColumnRenamed("node", "set_id"))
 
     def tested(pairs: DataFrame, before: DataFrame) -> DataFrame:
         pairs = pairs.where(_can_link(percent)).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         return stored(_suffix_filter(pairs.distinct().join(before, ["a", "b"], "left_anti"), parities, percent), "pairs")
 
-    rare = _open_entries(prefixes, labels)
-    second = tested(_side(rare, "a", "component").join(_side(_hubs(rare), "b", F.col("component").alias("b_component")),
-                                                       "shingle").where("component != b_component"), first)
-    links = stored(links.unionByName(_linked(second, full, percent)), "links")
+    links = linked(first)
+    lists = still_open(links)
+    second = tested(_side(lists, "a", "component").join(_side(_hubs(lists), "b", F.col("component").alias("b_component")),
+                                                        "shingle").where("component != b_component"), first)
+    links = links.unionByName(linked(second))
 
-    rare = _open_entries(prefixes, stored(components(links).withColumnRenamed("node", "set_id"), "labels"))
-    rest = (_side(rare.where("component != largest"), "a", F.col("component").alias("a_component"))
-            .join(_side(rare, "b", F.col("component").alias("b_component"), "largest"), "shingle")
+    lists = still_open(links)
+    rest = (_side(lists.where("component != largest"), "a", F.col("component").alias("a_component"))
+            .join(_side(lists, "b", F.col("component").alias("b_component"), "largest"), "shingle")
             .where("a_component != b_component AND (a > b OR b_component = largest)"))
-    links = links.unionByName(_linked(tested(rest, first.select("a", "b").union(second)), full, percent))
+    links = links.unionByName(linked(tested(rest, first.select("a", "b").union(second))))
 
     labels = components(links).withColumnRenamed("node", "set_id")
     names = nodes.join(labels, "set_id")
