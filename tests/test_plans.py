@@ -115,3 +115,48 @@ def test_hot_version_in_treatment_cleanse_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_links_are_shuffled_once_unless_ids_repeat(spark):
+    links = [{"id": i, "tactic_id": i, "module_id": 1, "outdated_flag": False, "created_ts": datetime(2024, 1, 2)}
+             for i in range(5)]
+    versions = table(spark, "src_version", [{"id": 10 + i, "tactic_id": i, "module_id": 1} for i in range(5)])
+    once = E.link_extract({"src_link": table(spark, "src_link", links), "src_version": versions}, FLOOR)
+    assert once.count() == 5 and "Aggregate" not in plan_text(once, "simple")
+    twice = E.link_extract({"src_link": table(spark, "src_link", links + links[:2]), "src_version": versions}, FLOOR)
+    assert twice.count() == 5
+    again = E.link_extract({"src_link": table(spark, "src_link", links),
+                            "src_version": versions.unionByName(versions)}, FLOOR)
+    assert again.count() == 5
+
+
+def test_cleansed_rows_are_not_shuffled(spark, scratch):
+    from wavemark.plans.cleanse import materialize_sets, survivor_frames
+    from wavemark.sources.schemas import WAREHOUSE_SCHEMAS
+    from wavemark.sources.warehouse import Warehouse
+
+    ids = [-65, -64, -1, 0, 1, 63, 64, 127, 128, 2**40, 2**63 - 1, -2**63]
+    valid = ids[::2]
+
+    def rows(name, **columns):
+        df = spark.createDataFrame([(i, 1 if i in valid else 2) for i in ids] + [(None, 1)], "i long, parent long")
+        return df.selectExpr(*[f"CAST({columns.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}"
+                               for f in WAREHOUSE_SCHEMAS[name].fields])
+
+    tables = {"campaign": rows("campaign", id_campaign="parent"),
+              "tactic": rows("tactic", id_tactic="parent", id_campaign="parent"),
+              "version": rows("version", id_version="i", id_tactic="parent", id_offer="i").where("id_version IS NOT NULL"),
+              "offer": rows("offer", id_offer="i"), "link": rows("link", id_link="i", id_version="i"),
+              "treatment": rows("treatment", id="i", id_version="i")}
+    allowlist = spark.createDataFrame([(1,)], "id_campaign long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        sets = materialize_sets(Warehouse(spark, f"{scratch}/wh"), tables, allowlist)
+        kept = survivor_frames(tables, sets)
+        for name, column in (("offer", "id_offer"), ("link", "id_version"), ("treatment", "id_version")):
+            got = [r[0] for r in kept[name].select(column).collect()]
+            assert sorted(got, key=str) == sorted([*valid, None], key=str)
+            assert "SortMergeJoin" not in plan_text(kept[name], "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
