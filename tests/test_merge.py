@@ -1,6 +1,6 @@
 """Upsert, append and per-key collapse on hand-made rows."""
 
-from wavemark.operators.merge import append, collapse, upsert
+from wavemark.operators.merge import append, collapse, settle_repeats, upsert
 
 
 def test_upsert_overwrites_with_nulls_and_inserts(spark):
@@ -37,3 +37,16 @@ def test_collapse_takes_the_row_with_greatest_positions(spark):
     df = spark.createDataFrame(rows, "id long, r long, c long, x string")
     got = sorted(tuple(r) for r in collapse(df, "id", ["r", "c"]).collect())
     assert got == [(1, 2, 1, "s"), (2, 1, 2, "s"), (3, 3, 3, "s"), (4, 1, 1, "s")]
+
+
+def test_only_repeated_keys_are_settled(spark):
+    rows = [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "a"), (-70, "a"), (2**40, "a")]
+    seen = []
+
+    def distinct(df):
+        seen.extend(r.id for r in df.collect())
+        return df.distinct()
+
+    got = settle_repeats(spark.createDataFrame(rows, "id long, v string"), "id", distinct).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(set(rows), key=str)
+    assert sorted(seen, key=str) == [2, 2, 2, None, None]

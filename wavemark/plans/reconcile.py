@@ -9,7 +9,7 @@ stored. None of them writes to the update log, so watermarks stay.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wavemark import settings
 from wavemark.operators import integrity as I
+from wavemark.plans import entities as E
 from wavemark.plans.cleanse import TESTED, materialize_sets, survivor_frames
 from wavemark.plans.refresh import read_batch
 from wavemark.sources.schemas import ID_COLUMNS, KEYS
@@ -30,6 +31,11 @@ IDENTITY: dict[str, tuple[str, ...]] = {
 # Positions depend on what else was in the batch of a load, so they say nothing about the source.
 POSITIONS = ("position_row", "position_column")
 
+# Columns from which the valid ids are found.
+REFERRING = {"tactic": ("id_tactic", "id_campaign"), "version": ("id_version", "id_tactic", "id_offer")}
+
+Allow = Callable[[DataFrame, str], DataFrame]
+
 
 def _each(function, tables=settings.TABLES) -> dict[str, DataFrame]:
     """``function`` applied to every table, as concurrent Spark jobs."""
@@ -37,16 +43,34 @@ def _each(function, tables=settings.TABLES) -> dict[str, DataFrame]:
         return dict(zip(tables, pool.map(function, tables)))
 
 
-def first_load(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """What a first load of all tables would store now, as working tables."""
-    def rows(table: str) -> DataFrame:
-        def materialize(df: DataFrame) -> DataFrame:
-            return warehouse.materialize(df, warehouse.new_folder(table, "work"))
+def _work(warehouse: Warehouse, table: str) -> E.Materialize:
+    return lambda df: warehouse.materialize(df, warehouse.new_folder(table, "work"))
 
-        batch = read_batch(table, sources, settings.FLOOR, materialize=materialize)
-        return materialize(batch.stored(batch.rows))
 
-    return _each(rows)
+def _every_row(df: DataFrame, column: str) -> DataFrame:
+    return df
+
+
+def first_batch(warehouse: Warehouse, sources: Mapping[str, DataFrame], table: str) -> Callable[[Allow], DataFrame]:
+    """What a first load of ``table`` would store now, as a function of the rows to keep.
+
+    The function is given ``allow``, which keeps rows by the column that a cleanse tests. It is
+    applied before the wide rows are joined or shuffled. Positions are those among all versions.
+    """
+    column = TESTED[table][0]
+    if table == "version":
+        whole = E.version_batch(sources, settings.FLOOR, materialize=_work(warehouse, table))
+        return lambda allow: E.VersionBatch(allow(whole.captured, column), allow(whole.members, column)).stored()
+    if table == "link":
+        return lambda allow: E.link_extract(
+            {"src_link": sources["src_link"], "src_version": allow(sources["src_version"], "id")}, settings.FLOOR)
+    batch = read_batch(table, sources, settings.FLOOR)
+    return lambda allow: batch.stored(allow(batch.rows, column))
+
+
+def first_load(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """What a first load of all tables would store now, as working tables."""
+    return _each(lambda table: _work(warehouse, table)(first_batch(warehouse, sources, table)(_every_row)))
 
 
 def _same(keys: tuple[str, ...], left: DataFrame, right: DataFrame):
@@ -125,7 +149,7 @@ def apply_allowlist(warehouse: Warehouse, sources: Mapping[str, DataFrame], allo
     """Puts a new campaign allowlist into force on a warehouse cleansed with an earlier one.
 
     Removes what a cleanse with the new list removes, and restores from the sources
-    the rows that the warehouse lacks and the new list allows. Valid ids are found among
+    the rows that the warehouse lacks and the new list allows. Valid ids are found first, among
     the stored and the missing rows together, so a campaign comes back with
     its tactics, versions, offers, links and treatments. All tables change in one
     commit; a second run changes nothing.
@@ -136,19 +160,24 @@ def apply_allowlist(warehouse: Warehouse, sources: Mapping[str, DataFrame], allo
         state = {t: warehouse.state(t) for t in settings.TABLES}
         stored = {t: warehouse.read(t) for t in settings.TABLES}
         before = {t: warehouse.rows(t) for t in settings.TABLES}
-        expected = first_load(warehouse, sources)
-        lacking = {t: without(expected[t], stored[t], IDENTITY[t]) for t in settings.TABLES}
-        every = {t: stored[t].unionByName(lacking[t], allowMissingColumns=True) for t in settings.TABLES}
-        sets = materialize_sets(warehouse, every, allowlist)
+        expected = _each(lambda t: first_batch(warehouse, sources, t))
+
+        def every(table: str) -> DataFrame:
+            ids = REFERRING[table]
+            lacking = without(expected[table](_every_row).select(*ids), stored[table], IDENTITY[table])
+            return _work(warehouse, table)(stored[table].select(*ids).unionByName(lacking))
+
+        sets = materialize_sets(warehouse, _each(every, tuple(REFERRING)), allowlist)
 
         def apply(table: str) -> tuple[int, int, list[Entry]]:
             column, name = TESTED[table]
-            keys, guard = sets.frames[name], sets.guards[name]
-            restored = warehouse.materialize(lacking[table].join(keys, column, "left_semi"),
-                                             warehouse.new_folder(table, "work"))
-            removed, added = I.removed(stored[table], column, keys, guard).count(), restored.count()
+            keys, guard = sets.tests[name], sets.guards[name]
+            allowed = expected[table](lambda df, tested: I.listed(df, tested, keys))
+            removed = I.removed(stored[table], column, keys, guard).count()
             kept = I.survivors(stored[table], column, keys, guard) if removed else None
-            return removed, added, _entries(warehouse, table, state[table], kept, restored if added else None)
+            entries = _entries(warehouse, table, state[table], kept, without(allowed, stored[table], IDENTITY[table]))
+            added = entries[-1].rows
+            return removed, added, entries if added else entries[:-1]
 
         done = _each(apply)
         entries = [e for _, _, written in done.values() for e in written]
