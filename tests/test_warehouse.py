@@ -322,3 +322,27 @@ def test_cleanup_frees_replaced_rows_and_spares_running_loads(spark, scratch):
     other.snapshot("campaign", other.read("campaign"))  # left by a failed attempt of another process
     report = {r.table: r for r in wh.cleanup().collect()}
     assert report["campaign"].unused_files > 0 and report["offer"].unused_files == 0
+
+
+def test_pieces_of_one_load_are_not_gathered_in_one_task(spark, scratch):
+    from helpers import plan_text
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    ids = spark.range(50).selectExpr("'a' AS load", "id")
+    log = spark.sql("SELECT t AS table, TIMESTAMP_NTZ'2024-01-01' AS ingest_start_ts, i AS ids, l AS load "
+                    "FROM VALUES ('link', CAST(NULL AS STRING), 'a'), ('offer', '7, 8', NULL), ('tactic', NULL, 'b') AS v(t, i, l)")
+    log = log.selectExpr("table", "ingest_start_ts", "ingest_start_ts AS ingest_end_ts", "'upsert' AS type",
+                         "2L AS count", "ids", "load")
+    wh.commit([wh.write_ids(ids, per_piece=7)], log)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        listed = wh.logged_ids()
+        rows = listed.collect()
+        assert "SortMergeJoin" not in plan_text(listed, "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    found = {t: sorted(int(i) for r in rows if r.table == t and r.ids for i in r.ids.split(", "))
+             for t in ("link", "offer", "tactic")}
+    assert found == {"link": list(range(50)), "offer": [7, 8], "tactic": []}
+    assert sum(r.table == "link" for r in rows) > 1 and sum(r.table == "tactic" for r in rows) == 1
