@@ -1,6 +1,8 @@
 """Upsert, append and per-key collapse on hand-made rows."""
 
-from wavemark.operators.merge import append, collapse, settle_repeats, upsert
+from helpers import plan_text
+
+from wavemark.operators.merge import append, collapse, settle_listed, settle_repeats, upsert
 
 
 def test_upsert_overwrites_with_nulls_and_inserts(spark):
@@ -39,6 +41,21 @@ def test_collapse_takes_the_row_with_greatest_positions(spark):
     assert got == [(1, 2, 1, "s"), (2, 1, 2, "s"), (3, 3, 3, "s"), (4, 1, 1, "s")]
 
 
+def test_collapse_carries_a_row_once_if_it_is_its_own_order(spark):
+    df = spark.createDataFrame([(1, 2, None), (1, 2, "a"), (1, None, "z"), (2, None, None)], "id long, r long, x string")
+    got = collapse(df, "id", ["r", "x"])
+    assert sorted(map(tuple, got.collect())) == [(1, 2, "a"), (2, None, None)]
+    assert "max_by" not in plan_text(got, "simple")
+
+
+def test_listed_keys_are_settled_and_others_kept_or_dropped(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "id long, v string")
+    keys = spark.createDataFrame([(2,), (None,), (9,)], "id long")
+    kept = settle_listed(df, "id", keys, lambda rows: rows.where("v = 'd'"))
+    assert sorted(r.v for r in kept.collect()) == ["a", "c", "d"]
+    assert sorted(r.v for r in settle_listed(df, "id", keys, lambda rows: rows, others=False).collect()) == ["b", "d"]
+
+
 def test_only_repeated_keys_are_settled(spark):
     rows = [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "a"), (-70, "a"), (2**40, "a")]
     seen = []

@@ -160,3 +160,26 @@ def test_cleansed_rows_are_not_shuffled(spark, scratch):
             assert "SortMergeJoin" not in plan_text(kept[name], "simple")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_versions_stay_in_place_for_their_lookups(spark):
+    src = {
+        "src_version": table(spark, "src_version", [
+            {"id": i, "module_id": i, "vehicle_placement_position_id": i} for i in (1, 2, 3, None)]),
+        "src_module": table(spark, "src_module", [{"id": 1, "content_group_id": 5}, {"id": 2, "content_group_id": 6}]),
+        "src_content_group": table(spark, "src_content_group", [{"id": 5, "offer_id": 7}]),
+        "src_position": table(spark, "src_position", [
+            {"id": 1, "placement_type_id": 1, "placement_type_row": 4}, {"id": 2, "placement_type_row": 8}]),
+        "src_placement_type": table(spark, "src_placement_type", [{"id": 1, "placement_type_name": "Hero"}])}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = E.content_lookup(src["src_version"], src["src_module"], src["src_content_group"])
+        found = E.placement_lookup(found, src["src_position"], src["src_placement_type"])
+        got = found.select("id", "id_content_group", "id_offer", "placement_type_row", "placement_type").collect()
+        assert sorted(map(tuple, got), key=str) == [
+            (1, 5, 7, 4, "Hero"), (2, None, None, 8, None), (3, None, None, None, None), (None,) * 5]
+        assert "Exchange hashpartitioning" not in plan_text(found, "simple")
+        assert "SortMergeJoin" not in plan_text(found, "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wavemark import settings
 from wavemark.operators import integrity as I
+from wavemark.operators.merge import settle_listed
 from wavemark.plans import entities as E
 from wavemark.plans.cleanse import TESTED, materialize_sets, survivor_frames
 from wavemark.plans.refresh import read_batch
@@ -212,11 +213,13 @@ def resync(warehouse: Warehouse, sources: Mapping[str, DataFrame], allowlist: Da
             # An upsert replaces rows by itself; appended tables must drop the old ones first.
             gone = found.where("issue = 'deleted'" if KEYS[table] else "issue != 'missing'")
             new = _keys(found.where("issue != 'deleted'"), keys)
-            kept = without(stored, gone, keys) if counts.get("deleted") or (
-                counts.get("changed") and not KEYS[table]) else None
+            kept = None
+            if counts.get("deleted") or (counts.get("changed") and not KEYS[table]):
+                kept = settle_listed(stored, keys[0], gone.select(keys[0]), lambda rows: without(rows, gone, keys))
             added = None
             if counts.get("missing") or counts.get("changed"):
-                added = expected[table].join(new, _same(keys, expected[table], new), "left_semi")
+                added = settle_listed(expected[table], keys[0], new.select(f"_{keys[0]}"), lambda rows: rows.join(
+                    new, _same(keys, rows, new), "left_semi"), others=False)
             if counts.get("changed") and not KEYS[table]:
                 added = _with_added_columns(added, stored, keys)
             return counts, _entries(warehouse, table, state[table], kept, added)
