@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 from frames import T0, table
+from helpers import plan_text
 from pyspark.sql import functions as F
 
 from wavemark import settings
@@ -135,3 +136,10 @@ def test_the_last_export_of_a_row_wins_in_any_order(spark):
     for turn in (1, -1):
         exports = [table(spark, "src_campaign", rows[::turn] * 2) for rows in (old, new)]
         assert sorted((r.id, r.name) for r in last_exported(exports).collect()) == [(1, "b"), (2, "a")]
+
+
+def test_exports_are_merged_once_however_often_they_are_read(spark):
+    first = table(spark, "src_offer", [{"id": 1, "name": "a"}, {"id": 2, "name": "b"}, {"name": "c"}])
+    last = last_exported([first, table(spark, "src_offer", [{"id": 1, "name": "A"}, {"name": "C"}])])
+    assert sorted(((r.id, r.name) for r in last.collect()), key=str) == [(1, "A"), (2, "b"), (None, "C")]
+    assert "Aggregate" not in plan_text(last, "simple")
